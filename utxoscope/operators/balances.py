@@ -17,7 +17,7 @@ BALANCE_SCHEMA = T.StructType([
 ])
 
 
-def balance_changes(records: DataFrame) -> DataFrame:
+def balance_changes(records: DataFrame, extra: tuple = ()) -> DataFrame:
     """One signed delta per address leg in a single pass (no shuffle): input
     legs of non-coinbase records debit, output legs credit."""
     debit = F.transform(
@@ -32,10 +32,10 @@ def balance_changes(records: DataFrame) -> DataFrame:
                            x.getField("amount").alias("balance_delta"),
                            F.when(F.col("is_coinbase"), F.lit("coinbase"))
                            .otherwise(F.lit("transfer")).alias("event")))
-    return records.select("block_height", "tx_id", "tx_index",
+    return records.select("block_height", "tx_id", "tx_index", *extra,
                           F.inline(F.concat(debit, credit))).select(
         "address", "block_height", "tx_id", "tx_index", "event",
-        F.col("balance_delta").cast("long").alias("balance_delta"))
+        F.col("balance_delta").cast("long").alias("balance_delta"), *extra)
 
 
 def block_net_changes(changes: DataFrame) -> DataFrame:
@@ -57,9 +57,13 @@ def running_balances(net: DataFrame, seed: DataFrame | None = None,
     return run
 
 
+FLAGGED_SCHEMA = T.StructType(list(BALANCE_SCHEMA.fields) + [T.StructField("accepted", T.BooleanType())])
+
+
 def _guard_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential guard for one address: rows sorted by height, ``start`` is
-    the balance before the first row."""
+    """Sequential guard for one address: ``start`` is the balance before its
+    first row. Every row is returned with ``accepted``; a refused row keeps
+    the balance it would have had NULL."""
     pdf = pdf.sort_values("block_height")
     b = int(pdf["start"].iloc[0])
     nets = pdf["net"].to_numpy(dtype=np.int64)
@@ -70,20 +74,22 @@ def _guard_fold(pdf: pd.DataFrame) -> pd.DataFrame:
             b += int(n)
             keep[i] = True
             bal[i] = b
-    return pd.DataFrame({"address": pdf["address"].to_numpy()[keep],
-                         "block_height": pdf["block_height"].to_numpy()[keep],
-                         "balance": bal[keep]})
+    return pd.DataFrame({"address": pdf["address"].to_numpy(),
+                         "block_height": pdf["block_height"].to_numpy(),
+                         "balance": pd.Series(bal, dtype="Int64").mask(~keep),
+                         "accepted": keep})
 
 
-def guarded_balances(net: DataFrame, seed: DataFrame | None = None,
-                     bucket_size: int = 10_000) -> DataFrame:
-    """The stored series: a block that would take the balance below zero
-    writes no row and its delta is forgotten.
+def guard_flags(net: DataFrame, seed: DataFrame | None = None,
+                bucket_size: int = 10_000) -> DataFrame:
+    """Every (address, block_height) of ``net`` with ``accepted`` and the
+    guarded balance (NULL when refused).
 
     Where the running balance never goes negative the guard never fires, so
     those rows are the distributed running sums. Only addresses that do go
     negative are folded sequentially, and only from their first negative
-    block on: the rows before it are accepted as they are.
+    block on: the rows before it are accepted as they are. After netting per
+    block an address has at most one row per block, which bounds the fold.
     """
     run = running_balances(net, seed, bucket_size)
     first_neg = run.where(F.col("balance") < 0).groupBy("address").agg(
@@ -91,13 +97,20 @@ def guarded_balances(net: DataFrame, seed: DataFrame | None = None,
         F.min_by(F.col("balance") - F.col("net"), "block_height").alias("start"))
     marked = run.join(first_neg, "address", "left")
     clean = marked.where(F.col("_first_neg").isNull() | (F.col("block_height") < F.col("_first_neg"))) \
-        .select("address", "block_height", "balance")
+        .select("address", "block_height", "balance", F.lit(True).alias("accepted"))
     tail = marked.where(F.col("block_height") >= F.col("_first_neg"))
     folded = tail.select("address", "block_height", "net", "start") \
-        .groupBy("address").applyInPandas(_guard_fold, BALANCE_SCHEMA)
+        .groupBy("address").applyInPandas(_guard_fold, FLAGGED_SCHEMA)
     return clean.unionByName(folded)
 
 
+def guarded_balances(net: DataFrame, seed: DataFrame | None = None,
+                     bucket_size: int = 10_000) -> DataFrame:
+    """The stored series: a block that would take the balance below zero
+    writes no row and its delta is forgotten."""
+    return guard_flags(net, seed, bucket_size).where("accepted").drop("accepted")
+
+
 def latest_version(state: DataFrame) -> DataFrame:
     """Newest version per (address, block_height); exact repeats count once,
     and among differing rows at the top version the greatest balance wins."""

@@ -25,12 +25,15 @@ class BlockFrames:
     def __init__(self, block_docs: DataFrame, dump_lines: DataFrame | None = None,
                  index: DataFrame | None = None, lo: int | None = None, hi: int | None = None,
                  mainnet: bool = True, dup_ids=BIP30_DUPLICATE_TXIDS,
-                 dup_heights=BIP30_DUPLICATE_HEIGHTS, node_docs: DataFrame | None = None):
+                 dup_heights=BIP30_DUPLICATE_HEIGHTS, node_docs: DataFrame | None = None,
+                 extra_outputs: DataFrame | None = None):
         """``block_docs`` are the blocks to process (optionally cut to
         ``[lo, hi]``); ``node_docs`` stands for the node that serves raw
         transactions for the fallback lookup and defaults to the same
         documents over all heights. ``index`` is a resolved output index;
-        by default it is loaded from ``dump_lines``."""
+        by default it is loaded from ``dump_lines``. ``extra_outputs`` are
+        further block outputs (as from ``flatten_outputs``) that the fallback
+        lookup may use, such as those of earlier stream batches."""
         self.block_docs = block_docs
         self.dump_lines = dump_lines
         self._index = index
@@ -38,6 +41,7 @@ class BlockFrames:
         self.mainnet = mainnet
         self.dup_ids, self.dup_heights = list(dup_ids), list(dup_heights)
         self.node_docs = node_docs
+        self.extra_outputs = extra_outputs
 
     # -- blocks and transactions ------------------------------------------------
     @cached_property
@@ -107,7 +111,10 @@ class BlockFrames:
 
     @cached_property
     def fallback_outputs(self) -> DataFrame:
-        return R.block_outputs(self.node.outputs)
+        outs = self.node.outputs
+        if self.extra_outputs is not None:
+            outs = outs.unionByName(self.extra_outputs.select(*outs.columns))
+        return R.block_outputs(outs)
 
     @cached_property
     def spent_outpoints(self) -> DataFrame:

@@ -12,7 +12,7 @@ TRANSACTION_COLUMNS = ["block_height", "block_timestamp", "tx_id", "tx_index", "
                        "in_total_amount", "out_total_amount", "fee_amount", "size", "vsize", "weight"]
 
 
-def transaction_facts(records: DataFrame) -> DataFrame:
+def transaction_facts(records: DataFrame, extra: tuple = ()) -> DataFrame:
     """The transactions row: fee is 0 for a coinbase, else inputs - outputs
     (negative when an input was unresolved). The node-reported fee is not used."""
     return records.select(
@@ -20,23 +20,24 @@ def transaction_facts(records: DataFrame) -> DataFrame:
         "tx_id", "tx_index", "is_coinbase", "in_total_amount", "out_total_amount",
         F.when(F.col("is_coinbase"), F.lit(0).cast("long"))
         .otherwise(F.col("in_total_amount") - F.col("out_total_amount")).alias("fee_amount"),
-        "size", "vsize", "weight")
+        "size", "vsize", "weight", *extra)
 
 
-def _leg_rows(records: DataFrame, side: str, index_name: str) -> DataFrame:
-    return records.select("tx_id", "block_height", F.posexplode(side).alias(index_name, "l")).select(
+def _leg_rows(records: DataFrame, side: str, index_name: str, extra: tuple = ()) -> DataFrame:
+    return records.select("tx_id", "block_height", *extra,
+                          F.posexplode(side).alias(index_name, "l")).select(
         "tx_id", F.col(index_name).cast("long").alias(index_name), "block_height",
-        F.col("l.address").alias("address"), F.col("l.amount").alias("amount"))
+        F.col("l.address").alias("address"), F.col("l.amount").alias("amount"), *extra)
 
 
-def input_rows(records: DataFrame) -> DataFrame:
+def input_rows(records: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per input leg, numbered from 0, tagged with the spending tx."""
-    return _leg_rows(records, "vins", "vin_index")
+    return _leg_rows(records, "vins", "vin_index", extra)
 
 
-def output_rows(records: DataFrame) -> DataFrame:
+def output_rows(records: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per output leg, numbered from 0 (not the on-chain n)."""
-    return _leg_rows(records, "vouts", "vout_index")
+    return _leg_rows(records, "vouts", "vout_index", extra)
 
 
 def block_dimension(records: DataFrame) -> DataFrame:

@@ -28,3 +28,10 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A path for ``readStream`` that names exactly one table. A glob, so
+    that it also works when the table is a single file rather than a folder
+    of files arriving over time."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
