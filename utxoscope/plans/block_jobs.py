@@ -281,3 +281,131 @@ def richest_addresses(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
     lf = LogFrames(records=block_frames(spark, folder).enriched)
     return BAL.top_balances(lf.guarded, k)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under
+# their own names). Tests compare the jobs above with these independent
+# formulations. Address derivation needs RIPEMD-160, which the SQL engine
+# lacks, so jobs that depend on it are checked by known-answer tests instead.
+# ---------------------------------------------------------------------------
+
+# De-duplicated blocks, their transaction elements and validity.
+BLOCK_ELEMENTS_SQL = """
+WITH blocks AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY height ORDER BY hash DESC, previousblockhash DESC,
+                                 time DESC, nonce DESC) AS rn
+    FROM block_docs WHERE height IS NOT NULL)
+  WHERE rn = 1),
+elems0 AS (
+  SELECT height AS block_height, time AS block_time, unnest(tx) AS t,
+         generate_subscripts(tx, 1) - 1 AS pos FROM blocks),
+elems AS (
+  SELECT *, CASE
+      WHEN t IS NULL OR t.txid IS NULL THEN 'no_txid'
+      WHEN t.vin IS NULL THEN 'no_vin'
+      WHEN t.vout IS NULL THEN 'no_vout'
+      WHEN len(list_filter(t.vout, lambda o: o IS NULL OR o.value IS NULL OR o.n IS NULL
+                                        OR o.scriptPubKey IS NULL)) > 0 THEN 'bad_output'
+    END AS reason,
+    coalesce(len(t.vin) > 0 AND t.vin[len(t.vin)].coinbase IS NOT NULL, false) AS is_coinbase
+  FROM elems0),
+valid AS (SELECT * FROM elems WHERE reason IS NULL),
+inputs AS (
+  SELECT block_height, t.txid AS tx_id, is_coinbase, unnest(t.vin) AS i,
+         generate_subscripts(t.vin, 1) - 1 AS pos FROM valid)
+"""
+
+SCAN_BLOCKS_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT height, hash, previousblockhash, time, CAST(coalesce(len(tx), 0) AS BIGINT) AS tx_count FROM blocks"""
+
+BLOCK_HEADERS_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT height, hash, make_timestamp(time * 1000000) AS block_time,
+       coalesce(previousblockhash, '') AS previous_hash, coalesce(nonce, 0) AS nonce,
+       coalesce(difficulty, 0.0) AS difficulty
+FROM blocks"""
+
+REJECT_MALFORMED_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT block_height, CAST(pos AS BIGINT) AS pos, t.txid AS tx_id, reason FROM elems WHERE reason IS NOT NULL"""
+
+FLATTEN_TRANSACTIONS_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT block_height, t.txid AS tx_id, CAST(coalesce(t."index", pos) AS BIGINT) AS tx_index,
+       CAST(coalesce(CAST(t.fee AS DECIMAL(38, 8)) * 100000000, 0) AS BIGINT) AS node_fee, t.size AS size, t.vsize AS vsize,
+       coalesce(t.weight, 0) AS weight, make_timestamp(coalesce(t.time, block_time) * 1000000) AS tx_time,
+       is_coinbase
+FROM valid"""
+
+DROP_KNOWN_DUPLICATES_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT block_height, t.txid AS tx_id, CAST(coalesce(t."index", pos) AS BIGINT) AS tx_index, is_coinbase
+FROM valid
+WHERE NOT (t.txid IN ('d5d27987d2a3dfc724e359870c6644b40e497bdc0589a033220fe15429d88599',
+                      'e3bf3d07d4b0375638d5f1db5255fe07ba2c4cb067cd81b84ee974b6585fb468')
+           AND block_height IN (91812, 91722))"""
+
+FLATTEN_INPUTS_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT block_height, tx_id, CAST(pos AS BIGINT) AS pos, i.txid AS prev_tx_id,
+       coalesce(i.vout, 0) AS prev_n, coalesce(i.scriptSig.asm, '') AS script_asm,
+       coalesce(i.sequence, 0) AS sequence, i.coinbase AS coinbase
+FROM inputs"""
+
+TO_SATOSHI_SQL = BLOCK_ELEMENTS_SQL + """
+, outs AS (SELECT block_height, t.txid AS tx_id, unnest(t.vout) AS o,
+                  generate_subscripts(t.vout, 1) - 1 AS pos FROM valid)
+SELECT block_height, tx_id, CAST(pos AS BIGINT) AS pos, o.value AS value,
+       CAST(CAST(o.value AS DECIMAL(38, 8)) * 100000000 AS BIGINT) AS satoshi
+FROM outs WHERE o.value IS NOT NULL"""
+
+SPENT_OUTPOINTS_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT i.txid AS tx_id, coalesce(i.vout, 0) AS n, count(*) AS times_spent
+FROM inputs WHERE NOT is_coinbase AND i.txid IS NOT NULL GROUP BY 1, 2"""
+
+DUPLICATE_TXIDS_SQL = BLOCK_ELEMENTS_SQL + """
+, occ AS (
+  SELECT t.txid AS txid, block_height AS height,
+         row_number() OVER (PARTITION BY t.txid ORDER BY block_height) AS rn,
+         min(block_height) OVER (PARTITION BY t.txid) AS first_height
+  FROM elems WHERE t.txid IS NOT NULL)
+SELECT txid, first_height, height AS duplicate_height FROM occ WHERE rn > 1"""
+
+CHAIN_CONTINUITY_SQL = BLOCK_ELEMENTS_SQL + """
+SELECT b.height, b.previousblockhash, p.hash AS expected
+FROM blocks b JOIN blocks p ON p.height = b.height - 1
+WHERE b.previousblockhash IS NULL OR b.previousblockhash <> p.hash"""
+
+# The outputs dump, parsed.
+DUMP_FIELDS_SQL = """
+WITH f AS (
+  SELECT line_id, load_version, line,
+         list_transform(string_split(line, ';'), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS f
+  FROM dump_lines),
+p AS (
+  SELECT line_id, load_version,
+         coalesce(len(f) >= 5 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+                  AND regexp_full_match(f[3], '[+-]?[0-9]+')
+                  AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL,
+                  false) AS ok, f
+  FROM f)
+"""
+
+SCAN_OUTPUTS_CSV_SQL = DUMP_FIELDS_SQL + """
+SELECT line_id, load_version, ok,
+       CASE WHEN ok THEN f[1] END AS tx_id, CASE WHEN ok THEN CAST(f[2] AS BIGINT) END AS n,
+       CASE WHEN ok THEN CAST(f[3] AS BIGINT) END AS value, CASE WHEN ok THEN f[4] END AS kind,
+       CASE WHEN ok THEN f[5] END AS address
+FROM p"""
+
+LOAD_OUTPUT_INDEX_SQL = DUMP_FIELDS_SQL + """
+SELECT tx_id, n, value, address, load_version FROM (
+  SELECT f[1] AS tx_id, CAST(f[2] AS BIGINT) AS n, CAST(f[3] AS BIGINT) AS value, f[5] AS address,
+         load_version, row_number() OVER (PARTITION BY f[1], CAST(f[2] AS BIGINT)
+                                          ORDER BY load_version DESC, line_id DESC) AS rn
+  FROM p WHERE ok)
+WHERE rn = 1"""
+
+COVERING_RANGES_SQL = """
+SELECT request_id, r AS range_id FROM (
+  SELECT request_id, unnest(generate_series(least(start_height // 52560, 38),
+                                            CASE WHEN end_height IS NULL THEN 38
+                                                 ELSE least(end_height // 52560, 38) END)) AS r
+  FROM backfill_requests WHERE end_height IS NULL OR start_height <= end_height)"""

@@ -232,3 +232,173 @@ def downstream_reach(spark: SparkSession, folder: str, max_hops: int = 3) -> Dat
 
 def address_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return PR.pagerank(PR.payment_graph(log_frames(spark, folder).flow_edges))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under
+# their own names). Tests compare the jobs above with these independent
+# formulations.
+# ---------------------------------------------------------------------------
+
+# The decoded, de-duplicated log records.
+LOG_RECORDS_SQL = """
+WITH msg AS (
+  SELECT partition, "offset", CAST(value AS VARCHAR) AS v FROM tx_log WHERE json_valid(value)),
+typed AS (
+  SELECT partition, "offset", json_transform(v::JSON, '{"tx_id":"VARCHAR","tx_index":"BIGINT",
+    "timestamp":"BIGINT","block_height":"BIGINT","is_coinbase":"BOOLEAN","in_total_amount":"BIGINT",
+    "out_total_amount":"BIGINT","vins":[{"address":"VARCHAR","amount":"BIGINT","tx_id":"VARCHAR"}],
+    "vouts":[{"address":"VARCHAR","amount":"BIGINT","tx_id":"VARCHAR"}],"size":"BIGINT",
+    "vsize":"BIGINT","weight":"BIGINT"}') AS r FROM msg),
+ok AS (
+  SELECT partition, "offset", r.* FROM typed
+  WHERE r.tx_id IS NOT NULL AND r.tx_index IS NOT NULL AND r.timestamp IS NOT NULL
+    AND r.block_height IS NOT NULL AND r.is_coinbase IS NOT NULL AND r.in_total_amount IS NOT NULL
+    AND r.out_total_amount IS NOT NULL AND r.vins IS NOT NULL AND r.vouts IS NOT NULL
+    AND r.size IS NOT NULL AND r.vsize IS NOT NULL AND r.weight IS NOT NULL),
+rec AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY block_height, tx_id
+                                 ORDER BY partition DESC, "offset" DESC) AS rn FROM ok)
+  WHERE rn = 1),
+legs0 AS (
+  SELECT block_height, tx_id, tx_index, is_coinbase, timestamp, 'in' AS side,
+         unnest(vins) AS l, generate_subscripts(vins, 1) - 1 AS pos FROM rec
+  UNION ALL
+  SELECT block_height, tx_id, tx_index, is_coinbase, timestamp, 'out',
+         unnest(vouts), generate_subscripts(vouts, 1) - 1 FROM rec),
+legs AS (
+  SELECT block_height, tx_id, tx_index, is_coinbase, timestamp, side, CAST(pos AS BIGINT) AS pos,
+         l.address AS address, l.amount AS amount FROM legs0),
+changes AS (
+  SELECT address, block_height, tx_id, tx_index,
+         CASE WHEN side = 'out' AND is_coinbase THEN 'coinbase' ELSE 'transfer' END AS event,
+         CASE WHEN side = 'in' THEN -amount ELSE amount END AS balance_delta, timestamp
+  FROM legs WHERE side = 'out' OR NOT is_coinbase),
+facts AS (
+  SELECT block_height, make_timestamp(timestamp * 1000000) AS block_timestamp, tx_id, tx_index,
+         is_coinbase, in_total_amount, out_total_amount,
+         CASE WHEN is_coinbase THEN 0 ELSE in_total_amount - out_total_amount END AS fee_amount,
+         size, vsize, weight
+  FROM rec)
+"""
+
+TRANSACTION_FACTS_SQL = LOG_RECORDS_SQL + "SELECT * FROM facts"
+
+INPUT_ROWS_SQL = LOG_RECORDS_SQL + """
+SELECT tx_id, pos AS vin_index, block_height, address, amount FROM legs WHERE side = 'in'"""
+
+OUTPUT_ROWS_SQL = LOG_RECORDS_SQL + """
+SELECT tx_id, pos AS vout_index, block_height, address, amount FROM legs WHERE side = 'out'"""
+
+BLOCK_DIMENSION_SQL = LOG_RECORDS_SQL + """
+SELECT block_height, make_timestamp(arg_min(timestamp, (tx_index, tx_id)) * 1000000) AS block_timestamp
+FROM rec GROUP BY block_height"""
+
+BALANCE_CHANGES_SQL = LOG_RECORDS_SQL + """
+SELECT address, block_height, tx_id, tx_index, event, balance_delta FROM changes"""
+
+BLOCK_NET_CHANGES_SQL = LOG_RECORDS_SQL + """
+SELECT address, block_height, CAST(sum(balance_delta) AS BIGINT) AS net FROM changes GROUP BY ALL"""
+
+RUNNING_BALANCES_SQL = LOG_RECORDS_SQL + """
+, net AS (SELECT address, block_height, sum(balance_delta) AS net FROM changes GROUP BY ALL)
+SELECT address, block_height,
+       CAST(sum(net) OVER (PARTITION BY address ORDER BY block_height) AS BIGINT) AS balance
+FROM net"""
+
+# The guard as a recursive walk over each address's blocks in height order.
+GUARDED_BALANCES_SQL = LOG_RECORDS_SQL.replace("WITH msg", "WITH RECURSIVE msg", 1) + """
+, net AS (
+  SELECT address, block_height, sum(balance_delta) AS net,
+         row_number() OVER (PARTITION BY address ORDER BY block_height) AS i
+  FROM changes GROUP BY address, block_height),
+walk AS (
+  SELECT n.address, n.i, n.block_height,
+         CASE WHEN n.net >= 0 THEN n.net ELSE 0 END AS b, n.net >= 0 AS accepted
+  FROM net n WHERE n.i = 1
+  UNION ALL
+  SELECT n.address, n.i, n.block_height,
+         CASE WHEN w.b + n.net >= 0 THEN w.b + n.net ELSE w.b END,
+         w.b + n.net >= 0
+  FROM walk w JOIN net n ON n.address = w.address AND n.i = w.i + 1)
+SELECT address, block_height, CAST(b AS BIGINT) AS balance FROM walk WHERE accepted"""
+
+SUPPLY_BY_HEIGHT_SQL = LOG_RECORDS_SQL + """
+, m AS (SELECT block_height,
+               CAST(coalesce(sum(out_total_amount) FILTER (WHERE is_coinbase), 0) AS BIGINT) AS minted
+        FROM rec GROUP BY block_height)
+SELECT block_height, minted, CAST(sum(minted) OVER (ORDER BY block_height) AS BIGINT) AS supply FROM m"""
+
+ADDRESS_ACTIVITY_SQL = LOG_RECORDS_SQL + """
+SELECT address, min(block_height) AS first_height, max(block_height) AS last_height,
+       CAST(coalesce(sum(balance_delta) FILTER (WHERE balance_delta > 0), 0) AS BIGINT) AS received,
+       CAST(coalesce(-sum(balance_delta) FILTER (WHERE balance_delta < 0), 0) AS BIGINT) AS sent,
+       count(DISTINCT (block_height, tx_id)) FILTER (WHERE balance_delta > 0) AS tx_received,
+       count(DISTINCT (block_height, tx_id)) FILTER (WHERE balance_delta < 0) AS tx_sent
+FROM changes GROUP BY address"""
+
+BLOCK_FEE_STATS_SQL = LOG_RECORDS_SQL + """
+SELECT block_height, count(*) AS tx_count,
+       CAST(coalesce(sum(fee_amount) FILTER (WHERE NOT is_coinbase), 0) AS BIGINT) AS fees,
+       CAST(coalesce(sum(out_total_amount) FILTER (WHERE is_coinbase), 0) AS BIGINT) AS minted,
+       min(fee_amount / vsize) FILTER (WHERE NOT is_coinbase AND vsize > 0) AS min_rate,
+       max(fee_amount / vsize) FILTER (WHERE NOT is_coinbase AND vsize > 0) AS max_rate,
+       median(fee_amount / vsize) FILTER (WHERE NOT is_coinbase AND vsize > 0) AS median_rate
+FROM facts GROUP BY block_height"""
+
+MONTHLY_ACTIVITY_SQL = LOG_RECORDS_SQL + """
+, t AS (SELECT strftime(block_timestamp, '%Y%m') AS month, count(*) AS tx_count,
+               CAST(coalesce(sum(out_total_amount) FILTER (WHERE NOT is_coinbase), 0) AS BIGINT) AS out_volume
+        FROM facts GROUP BY 1),
+a AS (SELECT strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS month,
+             count(DISTINCT address) AS active_addresses FROM changes GROUP BY 1)
+SELECT t.month, tx_count, coalesce(active_addresses, 0) AS active_addresses, out_volume
+FROM t LEFT JOIN a USING (month)"""
+
+COINBASE_REWARDS_BY_MONTH_SQL = LOG_RECORDS_SQL + """
+SELECT address, strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS month,
+       CAST(sum(balance_delta) AS BIGINT) AS reward, count(DISTINCT block_height) AS blocks
+FROM changes WHERE event = 'coinbase' GROUP BY 1, 2"""
+
+NEGATIVE_FEE_TRANSACTIONS_SQL = LOG_RECORDS_SQL + """
+SELECT f.block_height, f.tx_id, f.fee_amount,
+       (SELECT count(*) FROM legs l WHERE l.block_height = f.block_height AND l.tx_id = f.tx_id
+          AND l.side = 'in' AND starts_with(l.address, 'unknown-')) AS unknown_legs
+FROM facts f WHERE f.fee_amount < 0"""
+
+LARGE_TRANSFERS_SQL = LOG_RECORDS_SQL + """
+, top AS (
+  SELECT block_height, tx_id, arg_min(address, (-amount, pos)) AS top_receiver,
+         max(amount) AS top_amount
+  FROM legs WHERE side = 'out' GROUP BY block_height, tx_id)
+SELECT r.block_height, r.tx_id, r.out_total_amount, t.top_receiver, t.top_amount,
+       CAST(len(r.vins) AS BIGINT) AS senders
+FROM rec r LEFT JOIN top t USING (block_height, tx_id)
+WHERE NOT r.is_coinbase AND r.out_total_amount >= 10000000000"""
+
+ADDRESS_FLOW_EDGES_SQL = LOG_RECORDS_SQL + """
+SELECT DISTINCT i.address AS src, o.address AS dst, o.amount, o.block_height
+FROM legs i JOIN legs o ON i.block_height = o.block_height AND i.tx_id = o.tx_id
+WHERE i.side = 'in' AND o.side = 'out'"""
+
+TRANSFER_EDGES_SQL = LOG_RECORDS_SQL + """
+SELECT DISTINCT CASE WHEN side = 'in' THEN 'address_tx' ELSE 'tx_address' END AS kind,
+       CASE WHEN side = 'in' THEN address ELSE tx_id END AS src,
+       CASE WHEN side = 'in' THEN tx_id ELSE address END AS dst, amount
+FROM legs l
+WHERE EXISTS (SELECT 1 FROM rec r WHERE r.block_height = l.block_height AND r.tx_id = l.tx_id
+                AND len(r.vins) > 0 AND len(r.vouts) > 0)"""
+
+TRANSACTION_VERTICES_SQL = LOG_RECORDS_SQL + """
+SELECT tx_id, arg_min(timestamp, block_height) AS timestamp, min(block_height) AS block_height,
+       arg_min(is_coinbase, block_height) AS is_coinbase
+FROM rec GROUP BY tx_id"""
+
+TOUCHED_ADDRESSES_SQL = LOG_RECORDS_SQL + "SELECT DISTINCT address FROM changes"
+
+LATEST_VERSION_SQL = """
+SELECT address, block_height, balance, _version FROM (
+  SELECT *, row_number() OVER (PARTITION BY address, block_height
+                               ORDER BY _version DESC, balance DESC) AS rn FROM balance_state)
+WHERE rn = 1"""

@@ -83,3 +83,42 @@ def backfill_range(spark: SparkSession, folder: str, topic: str = TOPIC) -> Data
                       ["block_height", "topic", "network"])
     todo.unpersist()
     return read_transactions(spark.read.parquet(os.path.join(run, "log")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), written by brute force: ranges are enumerated.
+# ---------------------------------------------------------------------------
+
+SKIP_INDEXED_BLOCKS_SQL = """
+SELECT DISTINCT height, max(hash) OVER (PARTITION BY height) AS hash FROM block_docs b
+WHERE height IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM indexed_heights i WHERE i.block_height = b.height
+    AND i.topic = 'transactions' AND i.network = 'bitcoin')"""
+
+FIRST_GAP_SQL = """
+WITH tip AS (SELECT max(height) AS tip FROM block_docs),
+span AS (
+  SELECT r.request_id, r.topic, r.network,
+         unnest(generate_series(r.start_height, coalesce(r.end_height, tip.tip))) AS h
+  FROM backfill_requests r, tip
+  WHERE r.start_height <= coalesce(r.end_height, tip.tip))
+SELECT r.request_id, (
+  SELECT min(s.h) FROM span s WHERE s.request_id = r.request_id AND NOT EXISTS (
+    SELECT 1 FROM indexed_heights i WHERE i.block_height = s.h AND i.topic = s.topic
+      AND i.network = s.network)) AS first_gap
+FROM backfill_requests r"""
+
+LAST_INDEXED_HEIGHT_SQL = """
+WITH pairs AS (SELECT DISTINCT topic, network FROM indexed_heights
+               UNION SELECT DISTINCT topic, network FROM backfill_requests)
+SELECT p.topic, p.network,
+       coalesce((SELECT max(block_height) FROM indexed_heights i
+                 WHERE i.topic = p.topic AND i.network = p.network), -1) AS last_height,
+       coalesce((SELECT max(height) FROM block_docs), -1) AS chain_tip
+FROM pairs p"""
+
+MARK_INDEXED_SQL = """
+SELECT DISTINCT height AS block_height, 'transactions' AS topic, 'bitcoin' AS network
+FROM block_docs b WHERE height IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM indexed_heights i WHERE i.block_height = b.height
+    AND i.topic = 'transactions' AND i.network = 'bitcoin')"""
