@@ -34,7 +34,11 @@ def _horizon_fold(horizon: int):
                 else:
                     first = h
         txid = pdf["txid"].iloc[0]
-        return pd.DataFrame({"txid": [txid] * len(rows),
+        if not rows:
+            return pd.DataFrame({"txid": pd.Series([], dtype=object),
+                                 "first_height": pd.Series([], dtype="int64"),
+                                 "duplicate_height": pd.Series([], dtype="int64")})
+        return pd.DataFrame({"txid": pd.Series([txid] * len(rows), dtype=object),
                              "first_height": pd.Series([r[0] for r in rows], dtype="int64"),
                              "duplicate_height": pd.Series([r[1] for r in rows], dtype="int64")})
     return fold
