@@ -60,24 +60,31 @@ def running_balances(net: DataFrame, seed: DataFrame | None = None,
 FLAGGED_SCHEMA = T.StructType(list(BALANCE_SCHEMA.fields) + [T.StructField("accepted", T.BooleanType())])
 
 
-def _guard_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential guard for one address: ``start`` is the balance before its
-    first row. Every row is returned with ``accepted``; a refused row keeps
-    the balance it would have had NULL."""
-    pdf = pdf.sort_values("block_height")
-    b = int(pdf["start"].iloc[0])
-    nets = pdf["net"].to_numpy(dtype=np.int64)
-    keep = np.zeros(len(nets), dtype=bool)
-    bal = np.zeros(len(nets), dtype=np.int64)
-    for i, n in enumerate(nets):
-        if b + n >= 0:
-            b += int(n)
-            keep[i] = True
-            bal[i] = b
-    return pd.DataFrame({"address": pdf["address"].to_numpy(),
-                         "block_height": pdf["block_height"].to_numpy(),
-                         "balance": pd.Series(bal, dtype="Int64").mask(~keep),
-                         "accepted": keep})
+def _guard_partitions(batches):
+    """Sequential guard over a partition sorted by (address, block_height).
+
+    ``start`` is the balance before an address's first row. State carries
+    across Arrow batches, so an address split over batches folds correctly.
+    Every row is returned with ``accepted``; a refused row has a NULL
+    balance."""
+    current, b = None, 0
+    for pdf in batches:
+        addrs = pdf["address"].to_numpy()
+        nets = pdf["net"].to_numpy(dtype=np.int64)
+        starts = pdf["start"].to_numpy()
+        keep = np.zeros(len(nets), dtype=bool)
+        bal = np.zeros(len(nets), dtype=np.int64)
+        for i in range(len(nets)):
+            if addrs[i] != current:
+                current, b = addrs[i], int(starts[i])
+            n = int(nets[i])
+            if b + n >= 0:
+                b += n
+                keep[i] = True
+                bal[i] = b
+        yield pd.DataFrame({"address": addrs, "block_height": pdf["block_height"].to_numpy(),
+                            "balance": pd.Series(bal, dtype="Int64").mask(~keep),
+                            "accepted": keep})
 
 
 def guard_flags(net: DataFrame, seed: DataFrame | None = None,
@@ -88,8 +95,10 @@ def guard_flags(net: DataFrame, seed: DataFrame | None = None,
     Where the running balance never goes negative the guard never fires, so
     those rows are the distributed running sums. Only addresses that do go
     negative are folded sequentially, and only from their first negative
-    block on: the rows before it are accepted as they are. After netting per
-    block an address has at most one row per block, which bounds the fold.
+    block on: the rows before it are accepted as they are. The fold is one
+    pass over partitions hash-partitioned by address and sorted by
+    (address, height), so there is no per-address Python call; after netting
+    per block an address has at most one row per block.
     """
     run = running_balances(net, seed, bucket_size)
     first_neg = run.where(F.col("balance") < 0).groupBy("address").agg(
@@ -99,8 +108,9 @@ def guard_flags(net: DataFrame, seed: DataFrame | None = None,
     clean = marked.where(F.col("_first_neg").isNull() | (F.col("block_height") < F.col("_first_neg"))) \
         .select("address", "block_height", "balance", F.lit(True).alias("accepted"))
     tail = marked.where(F.col("block_height") >= F.col("_first_neg"))
-    folded = tail.select("address", "block_height", "net", "start") \
-        .groupBy("address").applyInPandas(_guard_fold, FLAGGED_SCHEMA)
+    folded = (tail.select("address", "block_height", "net", "start")
+              .repartition("address").sortWithinPartitions("address", "block_height")
+              .mapInPandas(_guard_partitions, FLAGGED_SCHEMA))
     return clean.unionByName(folded)
 
 

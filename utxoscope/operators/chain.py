@@ -83,13 +83,18 @@ class BlockFrames:
     def outputs(self) -> DataFrame:
         return B.flatten_outputs(self.valid, self.mainnet)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Rows of kept transactions, derived from the rows of all valid ones
+        so that both share one sub-plan (and one pass of the address UDF)."""
+        return B.drop_known_duplicates(df, self.dup_ids, self.dup_heights)
+
     @cached_property
     def kept_inputs(self) -> DataFrame:
-        return B.flatten_inputs(self.kept)
+        return self._keep(self.inputs)
 
     @cached_property
     def kept_outputs(self) -> DataFrame:
-        return B.flatten_outputs(self.kept, self.mainnet)
+        return self._keep(self.outputs)
 
     # -- lookups --------------------------------------------------------------------
     @cached_property
@@ -126,7 +131,7 @@ class BlockFrames:
 
     @cached_property
     def kept_resolved(self) -> DataFrame:
-        return R.resolve_inputs(self.kept_inputs, self.index, self.fallback_outputs)
+        return self._keep(self.resolved)
 
     # -- enrichment -----------------------------------------------------------------
     @cached_property
