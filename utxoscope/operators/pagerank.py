@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,28 +17,36 @@ def payment_graph(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000) -> DataFrame:
+             max_iter: int = 1000, partitions: int | None = None) -> DataFrame:
     """Ranks summing to 1: teleport (1 - damping) / N, transitions in
     proportion to weight, dangling mass (nodes with no positive out-weight)
     spread evenly. Iterates until no rank changes by more than ``tol``.
 
-    The normalised edges are checkpointed once; each iteration joins them
-    with the ranks on src, aggregates contributions by dst, and checkpoints
-    the new ranks, so lineage stays one round deep.
+    The normalised edges, the large side, are checkpointed once, then
+    hash-partitioned by ``src`` and cached in that partitioning, so no round
+    moves them: a round shuffles only the ranks (one row per node) onto the
+    edges' partitioning and the per-destination partial sums back. Each
+    round's ranks are checkpointed, so lineage stays one round deep; a lost
+    cached edge block is rebuilt from the edge checkpoint.
     """
+    spark = graph.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = graph.select(F.col("src").alias("node")).unionByName(
         graph.select(F.col("dst").alias("node"))).distinct()
     out_w = graph.groupBy("src").agg(F.sum("w").alias("total_w")).where(F.col("total_w") > 0)
     edges = cut_lineage(graph.join(out_w, "src").where(F.col("w") > 0)
-                        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
+                        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))) \
+        .repartition(p, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges.count()  # fills the cache, so rounds are planned on its known partitioning
     nodes = cut_lineage(nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("d")),
                                    "node", "left")
                         .select("node", F.coalesce("d", F.lit(True)).alias("dangling")))
-    n = nodes.count()
+    stats = nodes.agg(F.count("*").alias("n"), F.count_if("dangling").alias("d")).first()
+    n = stats["n"]
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling_mass = 1.0 * ranks.where("dangling").count() / n
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = 1.0 * stats["d"] / n
     for _ in range(max_iter):
         contrib = edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
             .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
@@ -53,4 +62,5 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling_mass = float(stats["dm"] or 0.0)
         if stats["delta"] is None or stats["delta"] <= tol:
             break
+    edges.unpersist()
     return ranks.select(F.col("node").alias("address"), "rank")
