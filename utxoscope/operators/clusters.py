@@ -43,15 +43,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(m.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node points to at most one centre and no centre points
+    anywhere. Edges always run from the larger node to the smaller, so each
+    star's centre is its smallest node, and large-star and small-star both
+    leave such a forest as it is: it is the fixed point, reached without a
+    further round to compare against."""
+    two_parents = edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
+    if two_parents:
+        return False
+    centres = edges.select(F.col("b").alias("a")).distinct()
+    return centres.join(edges.select("a"), "a", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), a != b; the
     component id is its smallest node."""
     e = cut_lineage(edges.select("a", "b"))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = cut_lineage(_small_star(_large_star(e)))
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
