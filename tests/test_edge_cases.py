@@ -125,3 +125,37 @@ def test_height_ranges(spark):
     got = df.select(RG.range_id(F.col("h")), RG.align_up(F.col("h"))).collect()
     assert [r[0] for r in got] == [0, 1, 38]
     assert got[1][1] == 105120
+
+
+def test_balances_at_carries_forward_and_starts_late(spark):
+    # a: rows at 3, 5, 12; b: only at 20; snapshots 4, 10, 12, 30
+    bal = spark.createDataFrame([("a", 3, 7), ("a", 5, 9), ("a", 12, 1), ("b", 20, 4)],
+                                "address string, block_height bigint, balance bigint")
+    got = sorted(tuple(r) for r in BAL.balances_at(bal, [30, 4, 10, 12, 10]).collect())
+    assert got == [("a", 4, 7, 3), ("a", 10, 9, 5), ("a", 12, 1, 12), ("a", 30, 1, 12),
+                   ("b", 30, 4, 20)]
+    assert BAL.balances_at(bal, []).count() == 0
+    assert BAL.balances_at(bal, [1]).count() == 0
+
+
+def test_fee_rate_buckets_at_edges(spark):
+    from utxoscope.operators import analytics as AN
+    # rates -1, 0, 0.5, 1, 999.9, 1000, 5000 sat/vB and one coinbase that is not counted
+    facts = spark.createDataFrame(
+        [(False, -10, 10), (False, 0, 10), (False, 5, 10), (False, 10, 10), (False, 9999, 10),
+         (False, 10000, 10), (False, 50000, 10), (True, 0, 10)],
+        "is_coinbase boolean, fee_amount bigint, vsize bigint") \
+        .withColumn("block_height", F.lit(1).cast("long")) \
+        .withColumn("block_timestamp", F.to_timestamp(F.lit("2021-03-04 05:06:07")))
+    got = sorted(tuple(r) for r in AN.fee_rate_histogram(facts).collect())
+    assert got == [("202103", 0, None, 0.0, 1), ("202103", 1, 0.0, 1.0, 2), ("202103", 2, 1.0, 2.0, 1),
+                   ("202103", 10, 500.0, 1000.0, 1), ("202103", 11, 1000.0, None, 2)]
+
+
+def test_differing_deliveries(spark):
+    docs = spark.createDataFrame(chain_rows(), BLOCK)
+    again = docs.where("height = 1")
+    other = again.withColumn("nonce", F.col("nonce") + 1)
+    got = AU.differing_deliveries(docs.unionByName(again).unionByName(other)).collect()
+    assert sorted((r.height, r.nonce, r.copies, r.kept) for r in got) == [(1, 1, 2, False), (1, 2, 1, True)]
+    assert AU.differing_deliveries(docs.unionByName(again)).count() == 0

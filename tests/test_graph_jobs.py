@@ -152,3 +152,32 @@ def test_reach_matches_level_walk(spark, data_dir, scale):
     got = {(r.seed, r.address): (r.hops, r.reach_height)
            for r in LJ.downstream_reach(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cluster_flows_match_union_find(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    _, touched = duck(folder, LJ.TOUCHED_ADDRESSES_SQL)
+    _, legs = duck(folder, LJ.LOG_RECORDS_SQL + """
+        SELECT block_height, tx_id, strftime(make_timestamp(timestamp * 1000000), '%Y%m'), side,
+               address, amount
+        FROM legs WHERE NOT is_coinbase""")
+    ins, outs, month = defaultdict(list), defaultdict(list), {}
+    for h, t, m, side, a, amount in legs:
+        month[(h, t)] = m
+        (ins if side == "in" else outs)[(h, t)].append((a, amount))
+    _, recs = duck(folder, LJ.LOG_RECORDS_SQL + "SELECT block_height, tx_id FROM rec WHERE NOT is_coinbase")
+    comp = brute_clusters({a for (a,) in touched if a is not None},
+                          [[a for a, _ in v] for v in ins.values()])
+    want = defaultdict(lambda: [0, set()])
+    for h, t in recs:
+        known = [a for a, _ in ins[(h, t)] if a is not None and not a.startswith("unknown-")]
+        src = comp[min(known)][0] if known else None
+        for a, amount in outs[(h, t)]:
+            key = (month[(h, t)], src, comp[a][0])
+            want[key][0] += amount
+            want[key][1].add((h, t))
+    want = {k: (v[0], len(v[1])) for k, v in want.items()}
+    got = {(r.month, r.src_cluster, r.dst_cluster): (r.amount, r.tx_count)
+           for r in LJ.cluster_flows(spark, folder).collect()}
+    assert got == want

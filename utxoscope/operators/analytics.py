@@ -69,6 +69,32 @@ def approx_monthly_active_addresses(changes_month: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("address", rsd).cast("long").alias("approx_active"))
 
 
+# Fee-rate bucket edges in satoshi per virtual byte: bucket i holds rates in
+# [edge i-1, edge i); bucket 0 holds negative rates, the last is open-ended.
+FEE_RATE_EDGES = (0, 1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)
+
+
+def fee_rate_histogram(facts: DataFrame, edges=FEE_RATE_EDGES) -> DataFrame:
+    """Per month of block time, non-coinbase transactions counted by fee-rate
+    bucket; only buckets holding a transaction give a row. The bucket is a
+    comparison chain inside the scan, so the aggregation combines map-side."""
+    edges = sorted(edges)
+    rate = F.col("rate")
+    bucket = F.when(rate < F.lit(edges[0]), F.lit(0))
+    for i, e in enumerate(edges[1:], start=1):
+        bucket = bucket.when(rate < F.lit(e), F.lit(i))
+    bucket = bucket.otherwise(F.lit(len(edges)))
+    counts = fee_rates(facts).groupBy(month_of(F.col("block_timestamp")).alias("month"),
+                                      bucket.cast("long").alias("bucket")).agg(
+        F.count("*").alias("tx_count"))
+    lo, hi = F.lit(None).cast("double"), F.lit(None).cast("double")
+    b = F.col("bucket")
+    for i, e in enumerate(edges):
+        lo = F.when(b == i + 1, F.lit(float(e))).otherwise(lo)
+        hi = F.when(b == i, F.lit(float(e))).otherwise(hi)
+    return counts.select("month", "bucket", lo.alias("rate_lo"), hi.alias("rate_hi"), "tx_count")
+
+
 def approx_fee_rate_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """10th/50th/90th percentile fee rate per month from mergeable sketches;
     the rank error is at most count / accuracy."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,3 +94,30 @@ def negative_fee_transactions(records: DataFrame) -> DataFrame:
         "block_height", "tx_id", fee.cast("long").alias("fee_amount"),
         F.size(F.filter("vins", lambda x: x.getField("address").startswith("unknown-")))
         .cast("long").alias("unknown_legs"))
+
+
+def differing_deliveries(block_docs: DataFrame) -> DataFrame:
+    """Heights delivered with documents that differ (not exact repeats): one
+    row per distinct document at such a height, with its header, transaction
+    count, number of identical copies, and whether it ranks first by the
+    order ``scan_blocks`` keeps (greatest hash, then previous hash, time and
+    nonce; documents equal in all four all rank first).
+
+    Only heights delivered more than once are fingerprinted, so the full
+    document is serialised and hashed for a small share of the rows."""
+    repeated = block_docs.groupBy("height").count().where(F.col("count") > 1).select("height")
+    docs = block_docs.join(repeated, "height", "left_semi")
+    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in block_docs.columns])), 256)
+    distinct_docs = docs.groupBy("height", "hash", "previousblockhash", "time", "nonce",
+                                 F.coalesce(F.size("tx"), F.lit(0)).cast("long").alias("tx_count"),
+                                 fp.alias("fingerprint")) \
+        .agg(F.count("*").alias("copies"))
+    per_height = Window.partitionBy("height")
+    order = Window.partitionBy("height").orderBy(
+        F.col("hash").desc_nulls_last(), F.col("previousblockhash").desc_nulls_last(),
+        F.col("time").desc_nulls_last(), F.col("nonce").desc_nulls_last())
+    return (distinct_docs.withColumn("_docs", F.count("*").over(per_height))
+            .where(F.col("_docs") > 1)
+            .withColumn("kept", F.rank().over(order) == 1)
+            .select("height", "hash", "previousblockhash", "time", "nonce", "tx_count", "copies",
+                    "kept"))

@@ -172,3 +172,31 @@ def top_balances(balances: DataFrame, k: int = 10, height=None, lo=None, hi=None
     w = Window.orderBy(F.col("balance").desc(), F.col("address").asc())
     return top.select(F.row_number().over(w).cast("long").alias("rank"),
                       "address", "balance", "block_height")
+
+
+def balances_at(balances: DataFrame, heights: list[int]) -> DataFrame:
+    """Snapshots of a balance series: for every address and every height ``h``
+    of ``heights`` at or above the address's first row, the balance of its
+    row with the greatest block height <= ``h``.
+
+    Each row is first assigned to the lowest snapshot height at or above it
+    (a scan over the sorted height list, linear in its length), the last row
+    per (address, snapshot) is kept, and that balance is carried forward to
+    the snapshots before the address's next active one. The window runs over
+    at most one row per snapshot for each address, however hot the address.
+    """
+    hs = sorted({int(h) for h in heights})
+    if not hs:
+        return balances.select("address", F.col("block_height").alias("height"), "balance",
+                               "block_height").limit(0)
+    snaps = F.array(*[F.lit(h).cast("long") for h in hs])
+    at = F.get(F.filter(snaps, lambda s: s >= F.col("block_height")), 0)
+    last = (balances.select("address", "block_height", "balance", at.alias("snap"))
+            .where(F.col("snap").isNotNull())
+            .groupBy("address", "snap")
+            .agg(F.max_by("balance", "block_height").alias("balance"),
+                 F.max("block_height").alias("block_height")))
+    nxt = F.lead("snap").over(Window.partitionBy("address").orderBy("snap"))
+    held = F.filter(snaps, lambda s: (s >= F.col("snap")) & (F.col("_next").isNull() | (s < F.col("_next"))))
+    return (last.withColumn("_next", nxt)
+            .select("address", F.explode(held).alias("height"), "balance", "block_height"))

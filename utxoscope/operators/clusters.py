@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from utxoscope.operators.iterative import cut_lineage
+from utxoscope.operators.ledger import month_of
 
 
 def common_input_links(records: DataFrame, exclude_prefix: str = "unknown-") -> DataFrame:
@@ -79,3 +80,35 @@ def address_clusters(addresses: DataFrame, links: DataFrame) -> DataFrame:
         .select("address", F.coalesce("component", "address").alias("cluster_id"))
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "cluster_id").select("address", "cluster_id", "size")
+
+
+def cluster_flows(records: DataFrame, clusters: DataFrame, exclude_prefix: str = "unknown-") -> DataFrame:
+    """Value moved between clusters per month of block time.
+
+    All known input addresses of a non-coinbase record lie in one cluster (the
+    clusters are built from exactly that relation), so the record's sending
+    cluster is the cluster of its smallest known input address; it is NULL
+    when every input is unknown. Each output leg then moves its amount from
+    that cluster to the receiving address's cluster; change back to the
+    sender shows as a flow from a cluster to itself. Output legs are summed
+    per (record, sender, receiving address) before the join with the clusters,
+    which adaptive execution splits where one address receives a large share.
+    """
+    known = F.filter(F.col("vins.address"), lambda a: a.isNotNull() & ~a.startswith(exclude_prefix))
+    cid = clusters.select("address", "cluster_id")
+    tx = records.where(~F.col("is_coinbase")).select(
+        "block_height", "tx_id", month_of(F.timestamp_seconds("timestamp")).alias("month"),
+        F.array_min(known).alias("sender"), "vouts")
+    tx = tx.join(cid.withColumnRenamed("address", "sender"), "sender", "left") \
+        .withColumnRenamed("cluster_id", "src_cluster")
+    out_legs = F.transform("vouts", lambda x: F.struct(x.getField("address").alias("address"),
+                                                       x.getField("amount").alias("amount")))
+    legs = tx.select("block_height", "tx_id", "month", "src_cluster", F.inline(out_legs)) \
+        .groupBy("block_height", "tx_id", "month", "src_cluster", "address") \
+        .agg(F.sum("amount").alias("amount"))
+    per_tx = legs.join(cid, "address", "left") \
+        .groupBy("block_height", "tx_id", "month", "src_cluster",
+                 F.coalesce("cluster_id", "address").alias("dst_cluster")) \
+        .agg(F.sum("amount").alias("amount"))
+    return per_tx.groupBy("month", "src_cluster", "dst_cluster").agg(
+        F.sum("amount").cast("long").alias("amount"), F.count("*").alias("tx_count"))

@@ -231,6 +231,12 @@ def audit_duplicate_txids(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(AU.DUPLICATE_SCHEMA).option("header", True).csv(report)
 
 
+def reorg_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Heights whose deliveries differ, each distinct document with its
+    header, copies and whether scan_blocks ranks it first."""
+    return AU.differing_deliveries(Tables(spark, folder).block_docs)
+
+
 def chain_continuity(spark: SparkSession, folder: str) -> DataFrame:
     return AU.chain_continuity(block_frames(spark, folder).blocks)
 
@@ -409,3 +415,18 @@ SELECT request_id, r AS range_id FROM (
                                             CASE WHEN end_height IS NULL THEN 38
                                                  ELSE least(end_height // 52560, 38) END)) AS r
   FROM backfill_requests WHERE end_height IS NULL OR start_height <= end_height)"""
+
+# Heights with more than one distinct document; the fingerprint is SHA-256 of
+# the document as JSON, so only the other columns are compared here.
+REORG_CANDIDATES_SQL = """
+WITH d AS (
+  SELECT height, hash, previousblockhash, "time", nonce, CAST(coalesce(len(tx), 0) AS BIGINT) AS tx_count,
+         md5(CAST(b AS VARCHAR)) AS doc
+  FROM block_docs b),
+g AS (SELECT height, hash, previousblockhash, "time", nonce, tx_count, doc, count(*) AS copies
+      FROM d GROUP BY ALL),
+m AS (SELECT *, count(*) OVER (PARTITION BY height) AS docs,
+             rank() OVER (PARTITION BY height ORDER BY hash DESC, previousblockhash DESC,
+                                                  "time" DESC, nonce DESC) = 1 AS kept
+      FROM g)
+SELECT height, hash, previousblockhash, "time", nonce, tx_count, copies, kept FROM m WHERE docs > 1"""

@@ -130,6 +130,22 @@ def top_balances(spark: SparkSession, folder: str, k: int = 10, height=None, lo=
     return BAL.top_balances(lf.guarded, k, height, lo, hi)
 
 
+def month_end_heights(facts: DataFrame) -> list[int]:
+    """The greatest height of each calendar month of block time: one value per
+    month the data spans, so a short list whatever the size of the log."""
+    rows = facts.groupBy(L.month_of(F.col("block_timestamp"))).agg(F.max("block_height")).collect()
+    return sorted(r[1] for r in rows)
+
+
+def address_balance_at(spark: SparkSession, folder: str, heights=None) -> DataFrame:
+    """Guarded balance of every address at each snapshot height (by default
+    the last height of every month), from its first active block on."""
+    lf = log_frames(spark, folder)
+    if heights is None:
+        heights = month_end_heights(lf.facts)
+    return BAL.balances_at(lf.guarded, heights)
+
+
 def address_history(spark: SparkSession, folder: str) -> DataFrame:
     recs = log_frames(spark, folder).records
     return AN.address_history(Tables(spark, folder).watch_addresses, L.input_rows(recs), L.output_rows(recs))
@@ -152,6 +168,10 @@ def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return AN.monthly_activity(lf.facts, _changes_month(lf))
 
 
+def fee_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.fee_rate_histogram(log_frames(spark, folder).facts)
+
+
 def approx_monthly_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return AN.approx_monthly_active_addresses(_changes_month(log_frames(spark, folder)))
 
@@ -225,6 +245,13 @@ def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return CL.address_clusters(G.touched_addresses(recs), CL.common_input_links(recs))
 
 
+def cluster_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly value moved between common-input clusters."""
+    recs = log_frames(spark, folder).records
+    clusters = CL.address_clusters(G.touched_addresses(recs), CL.common_input_links(recs))
+    return CL.cluster_flows(recs, clusters)
+
+
 def downstream_reach(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
     return RE.downstream_reach(Tables(spark, folder).watch_addresses,
                                log_frames(spark, folder).flow_edges, max_hops)
@@ -324,6 +351,18 @@ walk AS (
   FROM walk w JOIN net n ON n.address = w.address AND n.i = w.i + 1)
 SELECT address, block_height, CAST(b AS BIGINT) AS balance FROM walk WHERE accepted"""
 
+# Guarded balances at the last height of every month, from each address's
+# first row on.
+ADDRESS_BALANCE_AT_SQL = GUARDED_BALANCES_SQL.rsplit("SELECT address", 1)[0] + """
+, g AS (SELECT address, block_height, b AS balance FROM walk WHERE accepted),
+snaps AS (SELECT max(block_height) AS h FROM facts GROUP BY strftime(block_timestamp, '%Y%m')),
+starts AS (SELECT address, min(block_height) AS f FROM g GROUP BY address)
+SELECT s.address, sn.h AS height, CAST(arg_max(g.balance, g.block_height) AS BIGINT) AS balance,
+       max(g.block_height) AS block_height
+FROM starts s JOIN snaps sn ON sn.h >= s.f
+JOIN g ON g.address = s.address AND g.block_height <= sn.h
+GROUP BY s.address, sn.h"""
+
 SUPPLY_BY_HEIGHT_SQL = LOG_RECORDS_SQL + """
 , m AS (SELECT block_height,
                CAST(coalesce(sum(out_total_amount) FILTER (WHERE is_coinbase), 0) AS BIGINT) AS minted
@@ -347,6 +386,18 @@ SELECT block_height, count(*) AS tx_count,
        median(fee_amount / vsize) FILTER (WHERE NOT is_coinbase AND vsize > 0) AS median_rate
 FROM facts GROUP BY block_height"""
 
+# Bucket = how many of the edges 0, 1, 2, 5, ... 1000 sat/vB lie at or below the rate.
+FEE_RATE_HISTOGRAM_SQL = LOG_RECORDS_SQL + """
+, e AS (SELECT [0, 1, 2, 5, 10, 20, 50, 100, 200, 500, 1000]::DOUBLE[] AS edges),
+r AS (SELECT strftime(block_timestamp, '%Y%m') AS month, fee_amount / vsize AS rate
+      FROM facts WHERE NOT is_coinbase AND vsize > 0),
+b AS (SELECT month, len(list_filter(edges, lambda x: x <= rate)) AS bucket, edges FROM r, e)
+SELECT month, CAST(bucket AS BIGINT) AS bucket,
+       CASE WHEN bucket > 0 THEN edges[bucket] END AS rate_lo,
+       CASE WHEN bucket < len(edges) THEN edges[bucket + 1] END AS rate_hi,
+       count(*) AS tx_count
+FROM b GROUP BY month, bucket, edges"""
+
 MONTHLY_ACTIVITY_SQL = LOG_RECORDS_SQL + """
 , t AS (SELECT strftime(block_timestamp, '%Y%m') AS month, count(*) AS tx_count,
                CAST(coalesce(sum(out_total_amount) FILTER (WHERE NOT is_coinbase), 0) AS BIGINT) AS out_volume
