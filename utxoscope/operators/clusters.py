@@ -72,12 +72,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return members.unionByName(centers).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def address_clusters(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per address: its cluster (smallest address of its component)
-    and the cluster's size; an address never spent with another is alone."""
+def cluster_labels(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per address with its cluster (smallest address of its
+    component); an address never spent with another is its own cluster."""
     comp = connected_components(links)
-    labelled = addresses.join(comp.withColumnRenamed("node", "address"), "address", "left") \
+    return addresses.join(comp.withColumnRenamed("node", "address"), "address", "left") \
         .select("address", F.coalesce("component", "address").alias("cluster_id"))
+
+
+def address_clusters(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per address: its cluster and the cluster's size."""
+    return cluster_sizes(cluster_labels(addresses, links))
+
+
+def cluster_sizes(labelled: DataFrame) -> DataFrame:
+    """Adds each cluster's address count to (address, cluster_id) rows. The
+    counts combine map-side; joining them back on a hot cluster is a skewed
+    join that adaptive execution splits."""
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "cluster_id").select("address", "cluster_id", "size")
 

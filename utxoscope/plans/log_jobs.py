@@ -15,6 +15,7 @@ from utxoscope.operators import graph as G
 from utxoscope.operators import ledger as L
 from utxoscope.operators import pagerank as PR
 from utxoscope.operators import reach as RE
+from utxoscope.operators.iterative import cut_lineage
 from utxoscope.plans.common import log_frames, log_height_span, new_run, scalar
 from utxoscope.sources import sinks as S
 from utxoscope.sources.tables import Tables
@@ -242,14 +243,15 @@ def merge_graph(records: DataFrame, store: str) -> None:
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     recs = log_frames(spark, folder).records
-    return CL.address_clusters(G.touched_addresses(recs), CL.common_input_links(recs))
+    return CL.cluster_sizes(cut_lineage(CL.cluster_labels(G.touched_addresses(recs),
+                                                          CL.common_input_links(recs))))
 
 
 def cluster_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly value moved between common-input clusters."""
     recs = log_frames(spark, folder).records
-    clusters = CL.address_clusters(G.touched_addresses(recs), CL.common_input_links(recs))
-    return CL.cluster_flows(recs, clusters)
+    labels = cut_lineage(CL.cluster_labels(G.touched_addresses(recs), CL.common_input_links(recs)))
+    return CL.cluster_flows(recs, labels)
 
 
 def downstream_reach(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
