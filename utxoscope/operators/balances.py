@@ -143,15 +143,17 @@ def incremental_balances(net: DataFrame, stored: DataFrame, bucket_size: int = 1
 def latest_balances(watch: DataFrame, balances: DataFrame) -> DataFrame:
     """Per watched address: its balance row with the greatest height <=
     as_of_height (any height when NULL); NULLs when there is none. Matching
-    is exact. The watch list is the small side of the join."""
+    is exact, and a NULL as_of_height matches its own group null-safely.
+    The watch list is the small side of the join."""
     w = watch.select("address", "as_of_height")
     hits = (balances.join(w, "address")
             .where(F.col("as_of_height").isNull() | (F.col("block_height") <= F.col("as_of_height")))
             .groupBy("address", "as_of_height")
             .agg(F.max("block_height").alias("height"),
                  F.max_by("balance", "block_height").alias("balance")))
-    return w.join(hits, ["address", "as_of_height"], "left").select(
-        "address", "as_of_height", "height", "balance")
+    hits = hits.withColumnRenamed("address", "_address").withColumnRenamed("as_of_height", "_as_of")
+    on = (F.col("address") == F.col("_address")) & F.col("as_of_height").eqNullSafe(F.col("_as_of"))
+    return w.join(hits, on, "left").select("address", "as_of_height", "height", "balance")
 
 
 def balances_as_of(balances: DataFrame, height) -> DataFrame:

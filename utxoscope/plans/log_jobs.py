@@ -125,9 +125,9 @@ def latest_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_balances(spark: SparkSession, folder: str, k: int = 10, height=None, lo=None,
                  hi=None) -> DataFrame:
+    """By default as of the log's greatest height: every guarded row comes
+    from the log, so that bound admits all rows and needs no pass of its own."""
     lf = log_frames(spark, folder)
-    if height is None:
-        height = scalar(lf.records.agg(F.max("block_height")))
     return BAL.top_balances(lf.guarded, k, height, lo, hi)
 
 
@@ -353,11 +353,63 @@ walk AS (
   FROM walk w JOIN net n ON n.address = w.address AND n.i = w.i + 1)
 SELECT address, block_height, CAST(b AS BIGINT) AS balance FROM walk WHERE accepted"""
 
+# The guarded rows as a view g(address, block_height, balance).
+GUARDED_ROWS_SQL = GUARDED_BALANCES_SQL.rsplit("SELECT address", 1)[0] + """
+, g AS (SELECT address, block_height, CAST(b AS BIGINT) AS balance FROM walk WHERE accepted)"""
+
+TOP_BALANCES_SQL = GUARDED_ROWS_SQL + """
+, latest AS (SELECT address, arg_max(balance, block_height) AS balance, max(block_height) AS block_height
+             FROM g GROUP BY address),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY balance DESC, address) AS BIGINT) AS rank, *
+           FROM latest)
+SELECT rank, address, balance, block_height FROM ranked WHERE rank <= 10"""
+
+LATEST_BALANCES_SQL = GUARDED_ROWS_SQL + """
+, hit AS (
+  SELECT w.address, w.as_of_height, max(g.block_height) AS height,
+         arg_max(g.balance, g.block_height) AS balance
+  FROM watch_addresses w JOIN g ON g.address = w.address
+   AND (w.as_of_height IS NULL OR g.block_height <= w.as_of_height)
+  GROUP BY w.address, w.as_of_height)
+SELECT w.address, w.as_of_height, h.height, h.balance
+FROM watch_addresses w LEFT JOIN hit h ON h.address = w.address
+ AND h.as_of_height IS NOT DISTINCT FROM w.as_of_height"""
+
+# The guard walk started from the stored seed instead of 0.
+INCREMENTAL_BALANCES_SQL = LOG_RECORDS_SQL.replace("WITH msg", "WITH RECURSIVE msg", 1) + """
+, st AS (
+  SELECT address, block_height, balance FROM (
+    SELECT *, row_number() OVER (PARTITION BY address, block_height
+                                 ORDER BY _version DESC, balance DESC) AS rn FROM balance_state)
+  WHERE rn = 1),
+net AS (
+  SELECT address, block_height, sum(balance_delta) AS net,
+         row_number() OVER (PARTITION BY address ORDER BY block_height) AS i
+  FROM changes GROUP BY address, block_height),
+seed AS (
+  SELECT n.address, coalesce((SELECT arg_max(st.balance, st.block_height) FROM st
+                              WHERE st.address = n.address AND st.block_height < n.block_height), 0) AS s
+  FROM net n WHERE n.i = 1),
+walk AS (
+  SELECT n.address, n.i, n.block_height,
+         CASE WHEN s.s + n.net >= 0 THEN s.s + n.net ELSE s.s END AS b, s.s + n.net >= 0 AS accepted
+  FROM net n JOIN seed s ON s.address = n.address WHERE n.i = 1
+  UNION ALL
+  SELECT n.address, n.i, n.block_height,
+         CASE WHEN w.b + n.net >= 0 THEN w.b + n.net ELSE w.b END,
+         w.b + n.net >= 0
+  FROM walk w JOIN net n ON n.address = w.address AND n.i = w.i + 1)
+SELECT address, block_height, CAST(b AS BIGINT) AS balance FROM walk WHERE accepted"""
+
+ADDRESS_HISTORY_SQL = LOG_RECORDS_SQL + """
+SELECT address, block_height, tx_id, CASE WHEN side = 'in' THEN 'sent' ELSE 'received' END AS direction,
+       pos AS leg_index, amount
+FROM legs WHERE address IN (SELECT address FROM watch_addresses)"""
+
 # Guarded balances at the last height of every month, from each address's
 # first row on.
-ADDRESS_BALANCE_AT_SQL = GUARDED_BALANCES_SQL.rsplit("SELECT address", 1)[0] + """
-, g AS (SELECT address, block_height, b AS balance FROM walk WHERE accepted),
-snaps AS (SELECT max(block_height) AS h FROM facts GROUP BY strftime(block_timestamp, '%Y%m')),
+ADDRESS_BALANCE_AT_SQL = GUARDED_ROWS_SQL + """
+, snaps AS (SELECT max(block_height) AS h FROM facts GROUP BY strftime(block_timestamp, '%Y%m')),
 starts AS (SELECT address, min(block_height) AS f FROM g GROUP BY address)
 SELECT s.address, sn.h AS height, CAST(arg_max(g.balance, g.block_height) AS BIGINT) AS balance,
        max(g.block_height) AS block_height
