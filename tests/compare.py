@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["block_docs", "dump_lines", "tx_log", "indexed_heights", "balance_state",
           "backfill_requests", "watch_addresses"]
@@ -29,6 +30,8 @@ def _norm(v):
         return str(v.normalize()) if v == v else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -430,3 +430,47 @@ m AS (SELECT *, count(*) OVER (PARTITION BY height) AS docs,
                                                   "time" DESC, nonce DESC) = 1 AS kept
       FROM g)
 SELECT height, hash, previousblockhash, "time", nonce, tx_count, copies, kept FROM m WHERE docs > 1"""
+
+# Inputs that spend, the newest index row per outpoint, and the outputs of the
+# lowest-height valid transaction of each id, for the lookup jobs.
+LOOKUP_SQL = BLOCK_ELEMENTS_SQL + DUMP_FIELDS_SQL.replace("WITH f AS", ", f AS", 1) + """
+, idx AS (
+  SELECT tx_id, n, value, address FROM (
+    SELECT f[1] AS tx_id, CAST(f[2] AS BIGINT) AS n, CAST(f[3] AS BIGINT) AS value, f[5] AS address,
+           row_number() OVER (PARTITION BY f[1], CAST(f[2] AS BIGINT)
+                              ORDER BY load_version DESC, line_id DESC) AS rn
+    FROM p WHERE ok)
+  WHERE rn = 1),
+req AS (
+  SELECT block_height, tx_id, CAST(pos AS BIGINT) AS pos, i.txid AS prev_tx_id,
+         coalesce(i.vout, 0) AS prev_n
+  FROM inputs WHERE NOT is_coinbase AND i.txid IS NOT NULL),
+outs AS (SELECT block_height, t.txid AS tx_id, unnest(t.vout) AS o FROM valid),
+created AS (SELECT tx_id, min(block_height) AS created_height FROM outs GROUP BY tx_id),
+bout AS (
+  SELECT DISTINCT o.tx_id, o.o.n AS n, c.created_height
+  FROM outs o JOIN created c ON c.tx_id = o.tx_id AND o.block_height = c.created_height)
+"""
+
+LOOKUP_OUTPUTS_SQL = LOOKUP_SQL + """
+SELECT i.tx_id, i.n, i.address, i.value FROM idx i
+WHERE EXISTS (SELECT 1 FROM req r WHERE r.prev_tx_id = i.tx_id AND r.prev_n = i.n)"""
+
+UNRESOLVED_INPUTS_SQL = LOOKUP_SQL + """
+SELECT block_height, tx_id, pos, prev_tx_id, prev_n FROM req r
+WHERE NOT EXISTS (SELECT 1 FROM idx i WHERE i.tx_id = r.prev_tx_id AND i.n = r.prev_n)
+  AND NOT EXISTS (SELECT 1 FROM bout b WHERE b.tx_id = r.prev_tx_id AND b.n = r.prev_n)"""
+
+SPEND_AGE_SQL = LOOKUP_SQL + """
+SELECT r.block_height, r.tx_id, r.pos, b.created_height, r.block_height - b.created_height AS age
+FROM req r JOIN bout b ON b.tx_id = r.prev_tx_id AND b.n = r.prev_n
+WHERE NOT EXISTS (SELECT 1 FROM idx i WHERE i.tx_id = r.prev_tx_id AND i.n = r.prev_n)"""
+
+# Headers in the second calendar month in which blocks occur (times are whole
+# seconds, so "before the next month" is "up to the month's last instant").
+BLOCKS_BETWEEN_SQL = BLOCK_ELEMENTS_SQL + """
+, h AS (SELECT height, hash, make_timestamp(time * 1000000) AS block_time FROM blocks),
+months AS (SELECT DISTINCT date_trunc('month', block_time) AS m FROM h),
+second AS (SELECT m FROM months ORDER BY m LIMIT 1 OFFSET 1)
+SELECT height, hash, block_time FROM h, second
+WHERE block_time >= second.m AND block_time < second.m + INTERVAL 1 MONTH"""

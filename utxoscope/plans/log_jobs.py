@@ -314,6 +314,26 @@ facts AS (
 
 TRANSACTION_FACTS_SQL = LOG_RECORDS_SQL + "SELECT * FROM facts"
 
+READ_TRANSACTIONS_SQL = LOG_RECORDS_SQL + """
+SELECT tx_id, tx_index, timestamp, block_height, is_coinbase, in_total_amount, out_total_amount,
+       vins, vouts, size, vsize, weight FROM rec"""
+
+TRANSACTIONS_BY_TIME_SQL = LOG_RECORDS_SQL + "SELECT *, strftime(block_timestamp, '%Y%m') AS month FROM facts"
+
+# Fee in [10000, 20000] and height in the lower half of the log's span.
+FIND_TRANSACTIONS_SQL = LOG_RECORDS_SQL + """
+, span AS (SELECT min(block_height) AS lo, max(block_height) AS hi FROM rec)
+SELECT f.* FROM facts f, span
+WHERE f.fee_amount BETWEEN 10000 AND 20000 AND f.block_height BETWEEN span.lo AND span.lo + (span.hi - span.lo) // 2"""
+
+# Ranges of 52560 heights, 39 of them, the last open-ended.
+ASSIGN_HEIGHT_RANGES_SQL = LOG_RECORDS_SQL + """
+, hs AS (SELECT height AS h FROM block_docs WHERE height IS NOT NULL UNION SELECT block_height FROM rec)
+SELECT h AS height, least(h // 52560, 38) AS range_id, least(h // 52560, 38) * 52560 AS range_lo,
+       CASE WHEN h // 52560 >= 38 THEN NULL ELSE (h // 52560 + 1) * 52560 - 1 END AS range_hi,
+       (h // 52560) * 52560 AS aligned_down, (h // 52560 + 1) * 52560 AS aligned_up
+FROM hs"""
+
 INPUT_ROWS_SQL = LOG_RECORDS_SQL + """
 SELECT tx_id, pos AS vin_index, block_height, address, amount FROM legs WHERE side = 'in'"""
 
