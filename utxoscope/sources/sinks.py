@@ -107,7 +107,8 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
 def write_duplicate_report(rows: DataFrame, path: str) -> int:
     """Appends report lines (CSV, header txid,first_height,duplicate_height)
     not already in the report; a rerun over the same blocks appends nothing.
-    Returns the number of lines appended."""
+    Each task writes its own part file with the header, so the report folder
+    reads back as one table. Returns the number of lines appended."""
     spark = rows.sparkSession
     rows = rows.select("txid", "first_height", "duplicate_height")
     if _exists(spark, path):
@@ -116,7 +117,7 @@ def write_duplicate_report(rows: DataFrame, path: str) -> int:
     rows = rows.cache()
     n = rows.count()
     if n:
-        rows.coalesce(1).write.mode("append").option("header", True).csv(path)
+        rows.write.mode("append").option("header", True).csv(path)
     rows.unpersist()
     return n
 
