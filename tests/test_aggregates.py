@@ -68,3 +68,29 @@ def test_utxo_set_outpoints_and_amounts(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     got = BJ.utxo_set(spark, folder).select("tx_id", "n", "amount", "source", "created_height")
     assert_same(got, folder, UTXO_WITHOUT_ADDRESS_SQL)
+
+
+PAIRED_OUTPOINTS_SQL = BJ.LOOKUP_SQL + """
+, bc AS (
+  SELECT DISTINCT o.tx_id, o.o.n AS n,
+         CAST(CAST(o.o.value AS DECIMAL(38, 8)) * 100000000 AS BIGINT) AS amount,
+         o.o.scriptPubKey.address AS address
+  FROM outs o JOIN created c ON c.tx_id = o.tx_id AND o.block_height = c.created_height)
+SELECT i.tx_id, i.n, i.value, b.amount, i.address, b.address FROM idx i JOIN bc b USING (tx_id, n)"""
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_index_block_mismatches_on_values_and_given_addresses(spark, data_dir, scale):
+    """Every value disagreement is reported with both values; where the block
+    output names its address outright, the address comparison is checked
+    too (other scripts derive theirs by hashing)."""
+    folder = os.path.join(data_dir, scale)
+    _, pairs = duck(folder, PAIRED_OUTPOINTS_SQL)
+    got = {(r.tx_id, r.n): r for r in BJ.index_block_mismatches(spark, folder).collect()}
+    value_diff = {(t, n): (iv, bv) for t, n, iv, bv, _ia, _ba in pairs if iv != bv}
+    assert {k: (r.index_value, r.block_value) for k, r in got.items()
+            if r.index_value != r.block_value} == value_diff
+    given = {(t, n): (iv, bv, ia, ba) for t, n, iv, bv, ia, ba in pairs if ba is not None}
+    want = {k for k, (iv, bv, ia, ba) in given.items() if iv != bv or ia != ba}
+    assert {k for k in got if k in given} == want
+    assert value_diff or want
