@@ -35,10 +35,11 @@ def features(texts: pa.Array, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class Model:
-    """The non-zero weights by feature, and the bias."""
+    """The non-zero weights by feature, the bias, and the share of toxic examples."""
     index: np.ndarray
     weight: np.ndarray
     bias: float
+    share: float
     bits: int = BITS
 
     def dense(self) -> np.ndarray:
@@ -69,7 +70,8 @@ def fit(examples: list[tuple[np.ndarray, int]], bits: int = BITS, alpha: float =
             n[i] += g * g
     w = weights(np.arange(len(z)))
     index = np.flatnonzero(w[:-1])
-    return Model(index, w[index].astype(np.float32), float(w[-1]), bits)
+    return Model(index, w[index].astype(np.float32), float(w[-1]),
+                 sum(y for _, y in examples) / max(len(examples), 1), bits)
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000,
@@ -98,19 +100,21 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         m = fit([examples[i] for i in order], bits)
         yield pa.RecordBatch.from_arrays(
             [pa.array([m.index.tolist()], pa.list_(pa.int64())), pa.array([m.weight.tolist()], pa.list_(pa.float32())),
-             pa.array([m.bias])], ["index", "weight", "bias"])
+             pa.array([m.bias]), pa.array([m.share])], ["index", "weight", "bias", "share"])
 
     sample = store(chosen.mapInArrow(extract, "label int, x array<int>"), "toxicity-sample")
-    found = sample.coalesce(1).mapInArrow(learn, "index array<long>, weight array<float>, bias double").collect()
+    found = sample.coalesce(1).mapInArrow(learn, "index array<long>, weight array<float>, bias double, share double").collect()
     if not found:
-        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, bits)
-    return Model(np.array(found[0]["index"], np.int64), np.array(found[0]["weight"], np.float32), found[0]["bias"], bits)
+        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, 0.5, bits)
+    return Model(np.array(found[0]["index"], np.int64), np.array(found[0]["weight"], np.float32), found[0]["bias"],
+                 found[0]["share"], bits)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row with ``score``, the probability that its
-    text is toxic. A null or empty text has the bias alone. Repeated rows give
-    equal scores, an empty table none."""
+    text is toxic. A text without words (null, empty) gives no evidence and gets
+    the share of toxic examples. Repeated rows give equal scores, an empty table
+    none."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(part: pa.RecordBatch) -> dict:
@@ -121,7 +125,8 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str
         hit = m.table[value] != 0
         key = np.unique(owner[hit] << m.bits | value[hit])
         total = np.bincount(key >> m.bits, m.table[key & ((1 << m.bits) - 1)], part.num_rows) + m.bias
-        return {"score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))}
+        worded = np.bincount(owner, minlength=part.num_rows) > 0
+        return {"score": np.where(worded, 1 / (1 + np.exp(-np.clip(total, -30, 30))), m.share)}
 
     src = docs.select(*keep, F.col(text_col).alias("__text"))
     return map_text(src, "__text", "score double", work, keep)
