@@ -49,7 +49,9 @@ def block_dimension(records: DataFrame) -> DataFrame:
 
 
 def month_of(ts) -> F.Column:
-    return F.date_format(ts, "yyyyMM")
+    """The calendar month in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(day), "yyyyMM")
 
 
 def _between(c, bounds):

@@ -93,6 +93,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling_mass = float(stats["dm"] or 0.0)
         if stats["delta"] is None or stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     cold.unpersist()
     hot.unpersist()
     return ranks.select(F.col("node").alias("address"), "rank")

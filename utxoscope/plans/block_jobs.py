@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from calendar import timegm
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,18 +244,18 @@ def chain_continuity(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocks_between(spark: SparkSession, folder: str, t0=None, t1=None) -> DataFrame:
     from utxoscope.operators.ledger import blocks_between as between
+    from utxoscope.operators.ledger import month_of
 
     headers = B.block_headers(block_frames(spark, folder).blocks)
     if t0 is None and t1 is None:
-        months = [r[0] for r in headers.select(F.date_trunc("month", "block_time").alias("m"))
+        months = [r[0] for r in headers.select(month_of("block_time").alias("m"))
                   .distinct().orderBy("m").limit(2).collect()]
         if len(months) < 2:
             return headers.limit(0).select("height", "hash", "block_time")
-        m = months[1]
-        t0 = m
-        nxt = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1))
-        import datetime as _dt
-        t1 = nxt - _dt.timedelta(microseconds=1)
+        year, month = int(months[1][:4]), int(months[1][4:])
+        start = timegm((year, month, 1, 0, 0, 0))
+        end = timegm((year + month // 12, month % 12 + 1, 1, 0, 0, 0))
+        t0, t1 = F.timestamp_seconds(F.lit(start)), F.timestamp_micros(F.lit(end * 1_000_000 - 1))
     return between(headers, t0, t1)
 
 

@@ -105,7 +105,7 @@ def track_balances(spark: SparkSession, folder: str) -> DataFrame:
     lf = log_frames(spark, folder)
     base = os.path.join(new_run(spark, "track_balances"), "balances")
     S.write_balances(lf.changes, lf.guarded, base, version=1)
-    return spark.read.parquet(os.path.join(base, "balance_address_blocks")) \
+    return spark.read.schema(lf.guarded.schema).parquet(os.path.join(base, "balance_address_blocks")) \
         .select("address", "block_height", "balance")
 
 

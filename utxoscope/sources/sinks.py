@@ -108,15 +108,17 @@ def write_duplicate_report(rows: DataFrame, path: str) -> int:
     """Appends report lines (CSV, header txid,first_height,duplicate_height)
     not already in the report; a rerun over the same blocks appends nothing.
     Each task writes its own part file with the header, so the report folder
-    reads back as one table. Returns the number of lines appended."""
+    reads back as one table; a first report without repeats holds the header
+    alone. Returns the number of lines appended."""
     spark = rows.sparkSession
     rows = rows.select("txid", "first_height", "duplicate_height")
-    if _exists(spark, path):
+    started = _exists(spark, path)
+    if started:
         old = spark.read.schema(rows.schema).option("header", True).csv(path)
         rows = rows.join(old, ["txid", "first_height", "duplicate_height"], "left_anti")
     rows = rows.cache()
     n = rows.count()
-    if n:
+    if n or not started:
         rows.write.mode("append").option("header", True).csv(path)
     rows.unpersist()
     return n
@@ -128,7 +130,8 @@ def append_messages(messages: DataFrame, path: str) -> None:
     spark = messages.sparkSession
     base = 0
     if _exists(spark, path):
-        base = (spark.read.parquet(path).agg(F.max("offset")).first()[0] or -1) + 1
+        last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
+        base = 0 if last is None else last + 1
     (messages.withColumn("offset", F.lit(base).cast("long") + F.monotonically_increasing_id())
      .select("topic", "partition", "offset", "key", "value", "timestamp")
      .write.mode("append").options(**PARQUET_OPTIONS).parquet(path))
