@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from utxoscope.operators.ledger import month_of
 from utxoscope.operators.pagerank import pagerank
 from utxoscope.plans import block_jobs
-from utxoscope.sources import sinks
+from utxoscope.sources import sinks, txlog
+from utxoscope.sources.tables import read_table
 
 
 def test_second_message_gets_a_new_offset(spark, tmp_path):
@@ -42,3 +43,15 @@ def test_pagerank_says_when_it_has_not_converged(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)], "src string, dst string, w long")
     with pytest.raises(RuntimeError):
         pagerank(edges, max_iter=1)
+
+
+def test_unreported_sizes_survive_the_log(spark, sf001):
+    records = txlog.read_transactions(read_table(spark, sf001, "tx_log")).limit(3) \
+        .withColumn("size", F.lit(None).cast("long")).withColumn("vsize", F.lit(None).cast("long"))
+    messages = txlog.to_messages(records).withColumn("offset", F.monotonically_increasing_id())
+    back = txlog.read_transactions(messages)
+    assert back.count() == 3 and back.where("size IS NULL AND vsize IS NULL").count() == 3
+    broken = messages.withColumn("value", F.regexp_replace("value", '"size":null', '"size":"many"'))
+    assert txlog.read_transactions(broken).count() == 0
+    missing = messages.withColumn("value", F.regexp_replace("value", '"size":null,', ""))
+    assert txlog.read_transactions(missing).count() == 0

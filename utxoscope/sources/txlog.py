@@ -10,6 +10,10 @@ from utxoscope.functions.ranges import range_id
 from utxoscope.schemas import ENRICHED, ENRICHED_COLUMNS
 
 
+#: Fields that a node may not report; the log then holds them as null.
+OPTIONAL = ("size", "vsize")
+
+
 def _legs_ok(c):
     return F.forall(c, lambda x: x.isNotNull() & x.getField("address").isNotNull()
                     & x.getField("amount").isNotNull())
@@ -17,12 +21,17 @@ def _legs_ok(c):
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse every message; ``decoded`` is false when the value is not a
-    complete JSON object holding every field of the record with its type."""
+    complete JSON object holding every field of the record with its type
+    (a size the node did not report is held as null)."""
     rec = F.from_json(F.col("value").cast("string"), ENRICHED, {"mode": "PERMISSIVE"})
     parsed = messages.select("partition", "offset", "key", "value", rec.alias("r"))
     complete = F.lit(True)
     for name in ENRICHED_COLUMNS:
-        complete = complete & F.col(f"r.{name}").isNotNull()
+        held = F.col(f"r.{name}").isNotNull()
+        if name in OPTIONAL:
+            fields = F.from_json(F.col("value").cast("string"), "map<string,string>")
+            held = held | (F.map_contains_key(fields, name) & fields[name].isNull())
+        complete = complete & held
     complete = complete & _legs_ok(F.col("r.vins")) & _legs_ok(F.col("r.vouts"))
     return parsed.withColumn("decoded", F.coalesce(complete, F.lit(False)))
 
@@ -55,6 +64,6 @@ def to_messages(records: DataFrame, topic: str = TOPIC, size: int = RANGE_SIZE,
     return records.select(
         F.lit(topic).alias("topic"),
         F.col("tx_id").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in ENRICHED_COLUMNS])).alias("value"),
+        F.to_json(F.struct(*[F.col(c) for c in ENRICHED_COLUMNS]), {"ignoreNullFields": "false"}).alias("value"),
         range_id(F.col("block_height"), size, count).cast("int").alias("partition"),
         F.timestamp_seconds("timestamp").alias("timestamp"))
