@@ -17,17 +17,18 @@ from utxoscope.llm import credentials, decontamination, language, packing, simha
 from utxoscope.llm.frames import store
 from utxoscope.sources.tables import read_table
 
-ROW = "_pipeline_row"
+KEY = "_text_key"
 
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """The documents with a stored number each, so that decisions hold for
-    single rows even where ids are null or repeated."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a digest of each text. Equal texts get equal decisions,
+    so these need neither ids, which may be null or repeated, nor a stored copy
+    of the texts."""
+    return docs.withColumn(KEY, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select(F.col("id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return docs.join(rejected.select(F.col("id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,25 +38,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    rows = _numbered(docs, "pipeline-unique")
-    return _without(rows, simhash.near_duplicates(rows, id_col=ROW).where("id != component_id"))
+    """Keeps one document of each group of near-duplicates. Exact copies are
+    merged within each task first, so a frequent text is never one task's load."""
+    rows = _keyed(docs)
+    copies = simhash.near_duplicates(rows, id_col=KEY).where("id != component_id")
+    return _without(rows.dropDuplicates([KEY]), copies).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    rows = _numbered(docs, "pipeline-benchmarks")
-    found = decontamination.find_benchmark(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    rows = _keyed(docs)
+    found = decontamination.find_benchmark(rows, read_table(spark, sf_dir, "benchmark"), id_col=KEY)
     return _without(rows, found.where("n_hit > 0"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts; every document stays."""
-    rows = _numbered(docs, "pipeline-secrets")
-    found = credentials.find_credentials(rows, id_col=ROW).where("size(spans) > 0") \
-        .select(F.col("id").alias(ROW), F.col("spans").alias("_spans"))
+    rows = _keyed(docs)
+    found = credentials.find_credentials(rows, id_col=KEY).where("size(spans) > 0") \
+        .select(F.col("id").alias(KEY), F.col("spans").alias("_spans")).dropDuplicates([KEY])
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(credentials.redact(F.col("text"), F.col("_spans")))
-    changed = rows.join(found, ROW, "left").withColumn("text", clean)
+    changed = rows.join(found, KEY, "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
                                      .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
