@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from utxoscope.config import RANGE_COUNT, RANGE_SIZE, TOPIC
 from utxoscope.functions.ranges import range_id
@@ -13,19 +14,28 @@ from utxoscope.schemas import ENRICHED, ENRICHED_COLUMNS
 #: Fields that a node may not report; the log then holds them as null.
 OPTIONAL = ("size", "vsize")
 
+#: An id or address that is not a JSON string; quotes inside strings are escaped.
+NOT_TEXT = r'''"(?:tx_id|address)"\s*:\s*[^"\s]'''
+
 
 def _legs_ok(c):
     return F.forall(c, lambda x: x.isNotNull() & x.getField("address").isNotNull()
-                    & x.getField("amount").isNotNull())
+                    & x.getField("amount").isNotNull() & x.getField("tx_id").isNotNull())
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse every message; ``decoded`` is false when the value is not a
     complete JSON object holding every field of the record with its type
-    (a size the node did not report is held as null)."""
-    rec = F.from_json(F.col("value").cast("string"), ENRICHED, {"mode": "PERMISSIVE"})
-    parsed = messages.select("partition", "offset", "key", "value", rec.alias("r"))
-    complete = F.lit(True)
+    (a size the node did not report is held as null) and nothing after it."""
+    text = F.col("value").cast("string")
+    # the parser stops at the end of an object, so text after it shows only inside a wider one
+    wrapped = F.from_json(F.concat(F.lit('{"r":['), text, F.lit('],"end":1}')),
+                          T.StructType([T.StructField("r", T.ArrayType(ENRICHED)), T.StructField("end", T.IntegerType())]),
+                          {"mode": "PERMISSIVE"})
+    parsed = messages.select("partition", "offset", "key", "value", wrapped.alias("w")) \
+        .select("partition", "offset", "key", "value", F.get("w.r", F.lit(0)).alias("r"),
+                ((F.size("w.r") == 1) & F.col("w.end").isNotNull()).alias("whole"))
+    complete = F.col("whole") & ~text.rlike(NOT_TEXT)
     for name in ENRICHED_COLUMNS:
         held = F.col(f"r.{name}").isNotNull()
         if name in OPTIONAL:
@@ -33,7 +43,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             held = held | (F.map_contains_key(fields, name) & fields[name].isNull())
         complete = complete & held
     complete = complete & _legs_ok(F.col("r.vins")) & _legs_ok(F.col("r.vouts"))
-    return parsed.withColumn("decoded", F.coalesce(complete, F.lit(False)))
+    return parsed.withColumn("decoded", F.coalesce(complete, F.lit(False))).drop("whole")
 
 
 def quarantined_messages(decoded: DataFrame) -> DataFrame:
