@@ -74,3 +74,23 @@ def test_published_messages_decode_back(spark, sf001):
     back = read_transactions(msgs.withColumn("offset", F.monotonically_increasing_id()))
     assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(enriched), key=repr)
     assert msgs.where("topic <> 'transactions' OR key IS NULL").count() == 0
+
+
+def test_large_month_is_written_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from utxoscope.sources.sinks import write_ledger
+
+    rows = spark.range(0, 60_000, 1, 4).select(
+        F.col("id").alias("block_height"), F.sha2(F.col("id").cast("string"), 256).alias("tx_id"), F.lit(0).alias("tx_index"),
+        F.timestamp_seconds(F.lit(1600000000)).alias("block_timestamp"), F.lit(0).alias("vin_index"), F.lit(0).alias("vout_index"))
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        write_ledger(rows, rows, rows, rows, str(tmp_path), 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert len(list((tmp_path / "transactions").glob("month=202009/*.parquet"))) > 1
+    for file in (tmp_path / "transactions").glob("month=*/*.parquet"):
+        heights = [r[0] for r in spark.read.parquet(str(file)).select("block_height").coalesce(1).collect()]
+        assert heights == sorted(heights)

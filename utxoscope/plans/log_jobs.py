@@ -120,7 +120,10 @@ def incremental_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return BAL.latest_balances(Tables(spark, folder).watch_addresses, log_frames(spark, folder).guarded)
+    """Only the changes of watched addresses are netted and summed."""
+    watch = Tables(spark, folder).watch_addresses
+    changes = log_frames(spark, folder).changes.join(watch.select("address").distinct(), "address", "left_semi")
+    return BAL.latest_balances(watch, BAL.guarded_balances(BAL.block_net_changes(changes)))
 
 
 def top_balances(spark: SparkSession, folder: str, k: int = 10, height=None, lo=None,

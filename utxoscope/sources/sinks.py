@@ -51,20 +51,21 @@ def write_ledger(blocks: DataFrame, transactions: DataFrame, inputs: DataFrame,
                  outputs: DataFrame, base: str, version: int, mode: str = "append") -> bool:
     """The four ledger tables: blocks and transactions partitioned by month
     of block time, input and output legs by height range, each sorted by
-    its key. Returns False, writing nothing, for an empty input."""
+    its key. A large month or range is split over several tasks and files.
+    Returns False, writing nothing, for an empty input."""
     if transactions.isEmpty():
         return False
     v = F.lit(version).cast("long")
     (blocks.withColumn("month", month_of(F.col("block_timestamp"))).withColumn("_version", v)
-     .repartition("month").sortWithinPartitions("block_height")
+     .hint("rebalance", F.col("month")).sortWithinPartitions("month", "block_height")
      .write.mode(mode).partitionBy("month").options(**PARQUET_OPTIONS).parquet(os.path.join(base, "blocks")))
     (transactions.withColumn("month", month_of(F.col("block_timestamp"))).withColumn("_version", v)
-     .repartition("month").sortWithinPartitions("block_height", "tx_index", "tx_id")
+     .hint("rebalance", F.col("month")).sortWithinPartitions("month", "block_height", "tx_index", "tx_id")
      .write.mode(mode).partitionBy("month").options(**PARQUET_OPTIONS)
      .parquet(os.path.join(base, "transactions")))
     for name, df, idx in (("inputs", inputs, "vin_index"), ("outputs", outputs, "vout_index")):
         (df.withColumn("height_range", range_id(F.col("block_height"))).withColumn("_version", v)
-         .repartition("height_range").sortWithinPartitions("block_height", "tx_id", idx)
+         .hint("rebalance", F.col("height_range")).sortWithinPartitions("height_range", "block_height", "tx_id", idx)
          .write.mode(mode).partitionBy("height_range").options(**PARQUET_OPTIONS)
          .parquet(os.path.join(base, name)))
     return True
