@@ -3,6 +3,7 @@ one, and messages that are not whole records are set aside."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
@@ -11,7 +12,8 @@ from utxoscope.operators.chain import BlockFrames
 from utxoscope.operators.txlog_frames import LogFrames
 from utxoscope.sources import txlog
 from utxoscope.sources.tables import Tables
-from utxoscope.streaming import balances, duplicates
+from utxoscope.operators import graph
+from utxoscope.streaming import balances, duplicates, money_flow
 
 
 def same(a, b):
@@ -43,6 +45,24 @@ def test_balances_follow_the_last_delivery(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [("A", 7, 4), ("B", 5, 8)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
+def test_money_flow_follows_the_last_delivery(spark, tmp_path, order):
+    def paid(*senders):
+        return {"vins": [{"address": a, "amount": 9, "tx_id": "in"} for a in senders]}
+
+    batches = [
+        frame(spark, [message(0, "t1", 5, [("A", 10), ("B", 3)], **paid("S", "T")), message(1, "t2", 5, [("B", 3)], **paid("S"))]),
+        frame(spark, [message(2, "t1", 5, [("B", 8)], **paid("S"), timestamp=1600000001), message(3, "t3", 6, [("C", 1)], **paid("B"))])]
+    for i, which in enumerate(order):
+        money_flow.money_flow_batch(batches[which], str(tmp_path), i)
+    records = LogFrames(messages=batches[0].unionByName(batches[1])).records
+    views = money_flow.graph_views(spark, str(tmp_path))
+    same(views["edges"], graph.all_edges(records).distinct())
+    same(views["address_vertices"], graph.touched_addresses(records))
+    same(views["transaction_vertices"], graph.transaction_vertices(records))
+    assert {r.address for r in views["address_vertices"].collect()} == {"S", "B", "C"}
+
+
 def test_repeats_in_a_losing_document_do_not_count(spark, sf001, tmp_path):
     docs = BlockFrames(Tables(spark, sf001).block_docs).blocks.orderBy("height").limit(2).cache()
     low, high = (r.height for r in docs.select("height").orderBy("height").collect())
