@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxoscope.config import NETWORK, TOPIC
-from utxoscope.functions.ranges import covering_range_ids
 from utxoscope.operators import progress as P
+from utxoscope.operators.chain import BlockFrames
 from utxoscope.plans.common import block_frames, chain_tip, new_run
 from utxoscope.sources import sinks as S
 from utxoscope.sources.tables import Tables
@@ -47,37 +47,17 @@ def mark_indexed(spark: SparkSession, folder: str, topic: str = TOPIC,
     return new
 
 
-def backfill_heights(blocks: DataFrame, requests: DataFrame, progress: DataFrame, tip,
-                     topic: str = TOPIC) -> DataFrame:
-    """(network, block_height) to process for every request of ``topic``:
-    heights of present blocks from the request's first gap through its end
-    (open ends capped at ``tip``) that the network has not recorded."""
-    req = requests.where(F.col("topic") == topic)
-    gaps = P.first_gap(req, progress, tip).where(F.col("first_gap").isNotNull())
-    spans = P.effective_end(req, tip).join(gaps, "request_id") \
-        .select("request_id", "topic", "network", F.col("first_gap").alias("lo"), F.col("_end").alias("hi"),
-                F.explode(covering_range_ids(F.col("first_gap"), F.col("_end"))).alias("rid"))
-    from utxoscope.functions.ranges import range_id
-    heights = blocks.select(F.col("height").alias("block_height")).distinct() \
-        .withColumn("rid", range_id(F.col("block_height")))
-    todo = spans.join(heights, "rid").where(
-        (F.col("block_height") >= F.col("lo")) & (F.col("block_height") <= F.col("hi"))) \
-        .select("topic", "network", "block_height").distinct()
-    done = P.recorded(progress)
-    return todo.join(done, ["block_height", "topic", "network"], "left_anti")
-
-
 def backfill_range(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Enriches and publishes the missing heights of every request, then
-    records them for the request's network."""
+    records them for the request's network. Only the missing blocks are
+    enriched; all blocks serve the lookup of the outputs they spend."""
     t = Tables(spark, folder)
-    bf = block_frames(spark, folder)
-    todo = backfill_heights(bf.blocks, t.backfill_requests, t.indexed_heights,
-                            chain_tip(t.block_docs), topic).cache()
+    todo = P.missing_heights(t.block_docs, t.backfill_requests.where(F.col("topic") == topic), t.indexed_heights,
+                             chain_tip(t.block_docs)).cache()
     run = new_run(spark, "backfill_range")
-    heights = todo.select("block_height").distinct()
-    records = bf.enriched.join(heights, "block_height", "left_semi")
-    S.append_messages(to_messages(records), os.path.join(run, "log"))
+    heights = todo.select(F.col("block_height").alias("height")).distinct()
+    missing = BlockFrames(t.block_docs.join(heights, "height", "left_semi"), t.dump_lines, node_docs=t.block_docs)
+    S.append_messages(to_messages(missing.enriched), os.path.join(run, "log"))
     store = os.path.join(run, "progress")
     S.append_new_rows(todo.select("block_height", "topic", "network"), store,
                       ["block_height", "topic", "network"])
