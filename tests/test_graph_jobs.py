@@ -64,24 +64,13 @@ def test_pagerank_matches_power_iteration(spark, data_dir, scale):
         assert abs(got[a] - r) < 1e-8, (a, got[a], r)
 
 
-@pytest.mark.parametrize("hot_degree", [1, 2, 10 ** 9])
-def test_pagerank_hot_and_ordinary_sources(spark, data_dir, hot_degree):
-    folder = os.path.join(data_dir, "sf0.001")
-    want = brute_pagerank(_pairs(folder))
-    graph = PR.payment_graph(LJ.log_frames(spark, folder).flow_edges)
-    got = {r.address: r.rank for r in PR.pagerank(graph, hot_degree=hot_degree).collect()}
-    assert set(got) == set(want)
-    for a, r in want.items():
-        assert abs(got[a] - r) < 1e-8, (a, got[a], r)
-
-
-@pytest.mark.parametrize("hot_degree", [None, 2, 10 ** 9])
-def test_pagerank_dangling_and_cycle(spark, hot_degree):
+@pytest.mark.parametrize("partitions", [None, 1, 5])
+def test_pagerank_dangling_and_cycle(spark, partitions):
     # a -> b (weight 3), a -> c (weight 1), b -> a, c has no out-edges, d -> d is dropped
     edges = spark.createDataFrame(
         [("a", "b", 2), ("a", "b", 1), ("a", "c", 1), ("b", "a", 5), ("d", "d", 9), ("e", "c", 4)],
         "src string, dst string, amount bigint")
-    got = {r.address: r.rank for r in PR.pagerank(PR.payment_graph(edges), hot_degree=hot_degree).collect()}
+    got = {r.address: r.rank for r in PR.pagerank(PR.payment_graph(edges), partitions=partitions).collect()}
     want = brute_pagerank({("a", "b"): 3.0, ("a", "c"): 1.0, ("b", "a"): 5.0, ("e", "c"): 4.0})
     assert set(got) == {"a", "b", "c", "e"}
     for a, r in want.items():

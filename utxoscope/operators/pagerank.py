@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from utxoscope.operators.iterative import cut_lineage
 
-# The most sources whose ranks a round broadcasts: a source is hot when its
-# out-degree is at least edges / MAX_HOT_SOURCES, so at most this many are.
-MAX_HOT_SOURCES = 10_000
-
 
 def payment_graph(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs without self-loops, weighted by the sum of
@@ -21,72 +17,52 @@ def payment_graph(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000, partitions: int | None = None,
-             hot_degree: int | None = None) -> DataFrame:
+             max_iter: int = 1000, partitions: int | None = None) -> DataFrame:
     """Ranks summing to 1: teleport (1 - damping) / N, transitions in
     proportion to weight, dangling mass (nodes with no positive out-weight)
-    spread evenly. Iterates until no rank changes by more than ``tol``.
+    spread evenly. Iterates until no rank changes by more than ``tol``, and
+    raises if ``max_iter`` rounds do not suffice.
 
-    The normalised edges, the large side, are checkpointed once and split by
-    their source's out-degree. Edges of ordinary sources are hash-partitioned
-    by ``src`` and cached in that partitioning, so a round moves only the
-    ranks (one row per node) onto them. Edges of hot sources (out-degree at
-    least ``hot_degree``, by default edges / MAX_HOT_SOURCES, so there are at
-    most that many) are spread by (src, dst) and joined with a broadcast of
-    just those sources' ranks; an address sending a third of all payments
-    thus never lands in one task. Partial sums per destination are the only
-    other shuffle. Each round's ranks are checkpointed, so lineage stays one
-    round deep; a lost cached edge block is rebuilt from the edge checkpoint.
+    The normalised edges, the large side, are cached keyed by (source, block
+    of destination), so that the edges of an address sending a third of all
+    payments lie in every partition. A routing table names the blocks each
+    source pays, at most one row per partition and source; a round sends the
+    ranks along it to the edges, which never move. Partial sums per
+    destination are the only other shuffle. Each round's ranks are
+    checkpointed, so lineage stays one round deep; a lost cached edge block is
+    rebuilt from the edge checkpoint.
     """
     spark = graph.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = graph.select(F.col("src").alias("node")).unionByName(
         graph.select(F.col("dst").alias("node"))).distinct()
-    out_w = graph.groupBy("src").agg(F.sum("w").alias("total_w"), F.count("*").alias("deg")) \
-        .where(F.col("total_w") > 0)
-    edges = cut_lineage(graph.join(out_w, "src").where(F.col("w") > 0)
-                        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"), "deg"))
-    if hot_degree is None:
-        hot_degree = max(1, -(-edges.count() // MAX_HOT_SOURCES))
-    is_hot = F.col("deg") >= F.lit(hot_degree)
-    flags = out_w.select(F.col("src").alias("node"), F.lit(False).alias("d"), is_hot.alias("h"))
-    nodes = cut_lineage(nodes.join(flags, "node", "left")
-                        .select("node", F.coalesce("d", F.lit(True)).alias("dangling"),
-                                F.coalesce("h", F.lit(False)).alias("hot")))
+    out_w = graph.groupBy("src").agg(F.sum("w").alias("total_w")).where(F.col("total_w") > 0)
+    weighted = cut_lineage(graph.join(out_w, "src").where(F.col("w") > 0).select(
+        "src", F.pmod(F.xxhash64("dst"), F.lit(p)).alias("block"), "dst", (F.col("w") / F.col("total_w")).alias("p")))
+    senders = out_w.select(F.col("src").alias("node"), F.lit(False).alias("d"))
+    nodes = cut_lineage(nodes.join(senders, "node", "left")
+                        .select("node", F.coalesce("d", F.lit(True)).alias("dangling")))
     stats = nodes.agg(F.count("*").alias("n"), F.count_if("dangling").alias("d")).first()
     n = stats["n"]
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    cold = edges.where(~is_hot).select("src", "dst", "p") \
-        .repartition(p, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
-    hot = edges.where(is_hot).select("src", "dst", "p") \
-        .repartition(p, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    # Counting fills the caches, so rounds are planned on their known
-    # partitioning; an empty side is left out of the rounds.
-    has_cold, has_hot = cold.count() > 0, hot.count() > 0
+    edges = weighted.repartition(p, "src", "block").sortWithinPartitions("src", "block") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    routes = weighted.select("src", "block").distinct().repartition(p, "src").sortWithinPartitions("src") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    # counting fills the caches, so rounds are planned on their known partitioning
+    edges.count()
+    routes.count()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = 1.0 * stats["d"] / n
     for _ in range(max_iter):
-        parts = []
-        if has_cold:
-            src_ranks = ranks.select(F.col("node").alias("src"), "rank")
-            parts.append(cold.join(src_ranks, "src"))
-        if has_hot:
-            hot_ranks = ranks.where("hot").select(F.col("node").alias("src"), "rank")
-            parts.append(hot.join(F.broadcast(hot_ranks), "src"))
-        if parts:
-            sent = parts[0].select("dst", (F.col("p") * F.col("rank")).alias("x"))
-            for more in parts[1:]:
-                sent = sent.unionByName(more.select("dst", (F.col("p") * F.col("rank")).alias("x")))
-            contrib = sent.groupBy("dst").agg(F.sum("x").alias("c"))
-        else:
-            contrib = spark.createDataFrame([], "dst string, c double")
+        sent = routes.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = edges.join(sent, ["src", "block"]).groupBy(F.col("dst").alias("node")) \
+            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = cut_lineage(
-            ranks.select("node", "dangling", "hot", F.col("rank").alias("old"))
-            .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", "dangling", "hot", "old",
-                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+            ranks.withColumnRenamed("rank", "old").join(contrib, "node", "left")
+            .select("node", "dangling", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
         ranks = new.drop("old")
@@ -95,6 +71,6 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
-    cold.unpersist()
-    hot.unpersist()
+    edges.unpersist()
+    routes.unpersist()
     return ranks.select(F.col("node").alias("address"), "rank")
