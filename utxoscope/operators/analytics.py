@@ -44,11 +44,10 @@ def block_fee_stats(facts: DataFrame) -> DataFrame:
         F.percentile(rate, 0.5).alias("median_rate"))
 
 
-def changes_by_month(changes: DataFrame, records: DataFrame) -> DataFrame:
-    """balance_changes rows with the month of their record's block time."""
-    months = records.select("block_height", "tx_id",
-                            month_of(F.timestamp_seconds("timestamp")).alias("month"))
-    return changes.join(months, ["block_height", "tx_id"])
+def changes_by_month(changes: DataFrame) -> DataFrame:
+    """balance_changes rows that carry the ``timestamp`` of their record, with
+    its month."""
+    return changes.withColumn("month", month_of(F.timestamp_seconds("timestamp")))
 
 
 def monthly_activity(facts: DataFrame, changes_month: DataFrame) -> DataFrame:

@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from utxoscope.operators.iterative import cut_lineage
 
 
-def downstream_reach(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:
+def downstream_reach(seeds: DataFrame, records: DataFrame, max_hops: int = 3) -> DataFrame:
     """Per (seed, address) reached within ``max_hops``: the fewest hops and,
-    among walks of that length, the lowest reach height. An edge u -> v at
-    height h extends a walk that reached u at height r when h >= r (seeds
-    start with no limit). One join and one aggregation per hop, over the
-    distinct (src, dst, height) triples; each level is checkpointed."""
-    e = edges.select("src", "dst", "block_height").distinct()
+    among walks of that length, the lowest reach height. Money that leaves u
+    for v at height h extends a walk that reached u at height r when h >= r
+    (seeds start with no limit).
+
+    A hop goes from the address to the transactions it pays into, then to
+    their receivers, so work grows with the legs of a transaction and never
+    with the pairs of its senders and receivers. Each level is checkpointed."""
+    legs = cut_lineage(records.where((F.size("vins") > 0) & (F.size("vouts") > 0))
+                       .select("block_height", "tx_id", F.col("vins.address").alias("ins"), F.col("vouts.address").alias("outs")))
+    senders = legs.select("block_height", "tx_id", F.explode("ins").alias("node")).distinct()
+    receivers = legs.select("block_height", "tx_id", F.explode("outs").alias("to")).distinct()
     frontier = seeds.select(F.col("address").alias("seed")).distinct() \
         .select("seed", F.col("seed").alias("node"), F.lit(None).cast("long").alias("r"))
     levels = []
     for hop in range(1, max_hops + 1):
-        nxt = (frontier.join(e, frontier["node"] == e["src"])
-               .where(F.col("r").isNull() | (F.col("block_height") >= F.col("r")))
-               .groupBy("seed", F.col("dst").alias("node"))
-               .agg(F.min("block_height").alias("r")))
-        nxt = cut_lineage(nxt)
-        levels.append(nxt.withColumn("hops", F.lit(hop).cast("long")))
-        frontier = nxt
-    allv = levels[0]
-    for lv in levels[1:]:
-        allv = allv.unionByName(lv)
-    best = allv.groupBy("seed", "node").agg(F.min(F.struct("hops", "r")).alias("b"))
+        paid = frontier.join(senders, "node").where(F.col("r").isNull() | (F.col("block_height") >= F.col("r"))) \
+            .select("seed", "block_height", "tx_id").distinct()
+        frontier = cut_lineage(paid.join(receivers, ["block_height", "tx_id"])
+                               .groupBy("seed", F.col("to").alias("node")).agg(F.min("block_height").alias("r")))
+        levels.append(frontier.withColumn("hops", F.lit(hop).cast("long")))
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
+    best = reached.groupBy("seed", "node").agg(F.min(F.struct("hops", "r")).alias("b"))
     return best.select("seed", F.col("node").alias("address"), F.col("b.hops").alias("hops"),
                        F.col("b.r").alias("reach_height"))

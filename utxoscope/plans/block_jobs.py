@@ -25,7 +25,7 @@ from utxoscope.sources.txlog import read_transactions, to_messages
 
 def scan_blocks(spark: SparkSession, folder: str, lo: int | None = None,
                 hi: int | None = None) -> DataFrame:
-    return scan_blocks_summary(block_frames(spark, folder, lo=lo, hi=hi).blocks)
+    return scan_blocks_summary(Tables(spark, folder).block_docs, lo, hi)
 
 
 def block_headers(spark: SparkSession, folder: str) -> DataFrame:

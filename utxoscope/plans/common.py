@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from utxoscope.functions.ranges import range_id
 from utxoscope.operators.chain import BlockFrames
 from utxoscope.operators.txlog_frames import LogFrames
 from utxoscope.session import run_folder
@@ -16,8 +17,15 @@ def block_frames(spark: SparkSession, folder: str, **kw) -> BlockFrames:
     return BlockFrames(t.block_docs, t.dump_lines, **kw)
 
 
-def log_frames(spark: SparkSession, folder: str) -> LogFrames:
-    return LogFrames(messages=Tables(spark, folder).tx_log)
+def log_frames(spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None) -> LogFrames:
+    """The log's frames. With bounds, only the log partitions that can hold
+    heights from ``lo`` to ``hi`` are read; they may hold other heights too."""
+    messages = Tables(spark, folder).tx_log
+    if lo is not None:
+        messages = messages.where(F.col("partition") >= range_id(F.lit(lo)).cast("int"))
+    if hi is not None:
+        messages = messages.where(F.col("partition") <= range_id(F.lit(hi)).cast("int"))
+    return LogFrames(messages=messages)
 
 
 def scalar(df: DataFrame):

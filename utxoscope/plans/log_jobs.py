@@ -76,12 +76,12 @@ def transactions_by_time(spark: SparkSession, folder: str, t0=None, t1=None) ->
 
 def find_transactions(spark: SparkSession, folder: str, ids=None, height=None, time=None,
                       fee=(10_000, 20_000), out_total=None) -> DataFrame:
-    lf = log_frames(spark, folder)
     if height is None:
-        lo, hi = log_height_span(lf.records)
+        lo, hi = log_height_span(log_frames(spark, folder).records)
         if lo is not None:
             height = (lo, lo + (hi - lo) // 2)
-    return L.find_transactions(lf.facts, ids, height, time, fee, out_total)
+    facts = log_frames(spark, folder, *(height or ())).facts
+    return L.find_transactions(facts, ids, height, time, fee, out_total)
 
 
 def balance_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def block_fee_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _changes_month(lf) -> DataFrame:
-    return AN.changes_by_month(lf.changes, lf.records)
+    return AN.changes_by_month(BAL.balance_changes(lf.records, extra=("timestamp",)))
 
 
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,11 +218,10 @@ def touched_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def flows_between(spark: SparkSession, folder: str, lo=None, hi=None,
                   last_n: int | None = None) -> DataFrame:
-    lf = log_frames(spark, folder)
     if last_n is not None:
-        hi = scalar(lf.records.agg(F.max("block_height")))
+        hi = scalar(log_frames(spark, folder).records.agg(F.max("block_height")))
         lo = None if hi is None else hi - last_n + 1
-    return G.flows_between(lf.flow_edges, lo, hi)
+    return G.flows_between(log_frames(spark, folder, lo, hi).flow_edges, lo, hi)
 
 
 def build_money_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,8 +257,7 @@ def cluster_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def downstream_reach(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
-    return RE.downstream_reach(Tables(spark, folder).watch_addresses,
-                               log_frames(spark, folder).flow_edges, max_hops)
+    return RE.downstream_reach(Tables(spark, folder).watch_addresses, log_frames(spark, folder).records, max_hops)
 
 
 def address_pagerank(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ def scan_blocks(block_docs: DataFrame, lo: int | None = None, hi: int | None = N
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def scan_blocks_summary(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
-        "height", "hash", "previousblockhash", "time",
-        F.coalesce(F.size("tx"), F.lit(0)).cast("long").alias("tx_count"))
+def scan_blocks_summary(block_docs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """The headers of ``scan_blocks`` with the number of transactions, counted
+    before documents are compared so that no transaction is shuffled."""
+    counted = block_docs.withColumn("tx_count", F.coalesce(F.size("tx"), F.lit(0)).cast("long")).drop("tx")
+    return scan_blocks(counted, lo, hi).select("height", "hash", "previousblockhash", "time", "tx_count")
