@@ -6,9 +6,10 @@ Weak kinds also match harmless text, so they are reported only where the parts
 of one credential stand together, within ``reach`` characters: an ``identifier``
 or an ``opaque`` string needs its counterpart, an ``endpoint`` needs both.
 
-The parts of a document are joined as intervals: each part falls in a cell as
-wide as the reach, cells keep the outermost bounds of each role, and a weak part
-looks at its own and the two neighbouring cells. No pair of parts is formed.
+The parts of a document are joined as intervals: each part falls in every cell
+that it touches, a cell being as wide as the reach. Cells keep the outermost
+bounds of each role, and a weak part looks at its own cells and one more on
+either side. No pair of parts is formed.
 """
 
 from __future__ import annotations
@@ -46,11 +47,10 @@ def _parts(text: Column, pattern: str, kind: str, likely: Column, least=None) ->
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts whose complementary parts lie within ``reach``."""
     role = F.when(F.col("order").isin(1, 3), "id").when(F.col("order") == 5, "place").otherwise("secret")
-    cell = F.floor(F.col("start") / reach)
-    cells = parts.withColumn("role", role).where("role != 'place'").withColumn("cell", cell) \
+    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    cells = parts.withColumn("role", role).where("role != 'place'").withColumn("cell", F.explode(F.sequence(first, last))) \
         .groupBy("row", "cell", "role").agg(F.min("start").alias("first"), F.max("end").alias("last"))
-    look = weak.withColumn("own", role).withColumn("cell", F.explode(F.sequence(
-        cell - 1, F.floor(F.col("end") / reach) + 1)))
+    look = weak.withColumn("own", role).withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
     near = (F.col("first") <= F.col("end") + reach) & (F.col("last") >= F.col("start") - reach)
     return look.join(cells, ["row", "cell"]).where(near & (F.col("role") != F.col("own"))) \
         .groupBy("row", "start", "order", "end").agg(F.count_distinct("role").alias("roles")) \
