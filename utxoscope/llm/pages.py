@@ -2,9 +2,10 @@
 
 Paragraphs give points for their length and commas to the elements around them,
 less the further out; an element's points are discounted by the share of its
-text that is link text. The best element is kept with those siblings that read
-like its continuation. Menus, forms, adverts, comments and the like are left out
-beforehand by their tag, role and class.
+text that is link text. If the best element lies in a <main>, that is the main
+text; otherwise the best element is kept with everything around it that is not
+mostly links, whatever its length. Menus, forms, adverts, comments and the like
+are left out beforehand by their tag, role and class.
 """
 
 from __future__ import annotations
@@ -131,15 +132,33 @@ def _ordered(root: Node) -> list[Node]:
     return out
 
 
-def _blocks(node: Node) -> list[str]:
-    out, stack = [], [node]
+def _enclosing(node: Node, tag: str) -> Node | None:
+    while node is not None and node.tag != tag:
+        node = node.parent
+    return node
+
+
+def _blocks(top: Node, best: Node) -> list[str]:
+    """The text in ``top``, without what is mostly links beside ``best`` or
+    beside an element around it."""
+    around, up = set(), best
+    while up is not top:
+        up = up.parent
+        around.add(up)
+
+    def mostly_links(x: Node | tuple[str, int]) -> bool:
+        size, link = (x.text, x.link) if isinstance(x, Node) else (len(x[0]), x[1])
+        return 2 * link > size
+
+    out, stack = [], [top]
     while stack:
         x = stack.pop()
-        if isinstance(x, Node):
-            if not x.dropped:
-                stack.extend(reversed(x.parts))
-        else:
+        if not isinstance(x, Node):
             out.append(x[0])
+        elif x in around:
+            stack.extend(p for p in reversed(x.parts) if p is best or p in around or not mostly_links(p))
+        elif not x.dropped:
+            stack.extend(reversed(x.parts))
     return out
 
 
@@ -167,20 +186,10 @@ def main_text(html: str | None) -> str:
         return (n.points + 25 * (n.tag in ("article", "main"))) * (1 - n.link / max(n.text, 1)) if n.text else 0.0
 
     best = max(nodes, key=final)
-    up = best
-    while up is not None and up.tag != "article":
-        up = up.parent
-    best = up or best
-    if best.parent is None:
-        return "\n".join(_blocks(best))
-    least, kept = max(10.0, 0.2 * final(best)), []
-    for x in best.parent.parts:
-        if not isinstance(x, Node):
-            continue
-        prose = x.tag == "p" and x.text > 80 and x.link < 0.25 * x.text
-        if x is best or not x.dropped and (final(x) >= least or prose):
-            kept += _blocks(x)
-    return "\n".join(kept)
+    main = _enclosing(best, "main")
+    if main:
+        return "\n".join(_blocks(main, main))
+    return "\n".join(_blocks(root, _enclosing(best, "article") or best))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
