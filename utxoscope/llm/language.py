@@ -1,7 +1,8 @@
 """Identify the language of texts with a bit-sliced Bloom filter of n-grams.
 
-Every slot of the filter is a bitmask with one bit per language. An n-gram's
-slots, combined by AND, name all languages that contain it in one look-up. A
+Every slot of the filter is a bitmask with one bit per language, in as many
+64-bit words as that takes. An n-gram's slots, combined by AND, name all
+languages that contain it in one look-up a word. A
 text's language is the one that contains most of its n-grams, after subtracting
 the hits that the filter's false positives alone would give each language.
 """
@@ -22,7 +23,6 @@ from utxoscope.llm.words import mix, text_bytes
 SIZE = 4
 HASHES = 3
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
@@ -49,7 +49,8 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages by bit, the slots, and each language's false-positive rate."""
+    """Languages by bit, the slots (a row for each word of the bitmasks), and
+    each language's false-positive rate."""
     languages: list[str]
     slots: np.ndarray
     false_rate: np.ndarray
@@ -63,26 +64,28 @@ class LanguageFilter:
     @classmethod
     def build(cls, members: dict[str, np.ndarray], bits: int = 20) -> LanguageFilter:
         names = sorted(members)
-        kind = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(names) <= n)
-        slots, rates = np.zeros(1 << bits, kind), []
+        kind = next((t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32)) if len(names) <= n), np.uint64)
+        slots, rates = np.zeros((-(-len(names) // 64), 1 << bits), kind), []
         for i, name in enumerate(names):
+            word, bit = slots[i // 64], i % 64
             for place in cls.places(members[name], bits):
-                slots[place] |= kind(1 << i)
-            rates.append(((slots >> kind(i)) & kind(1)).mean() ** HASHES)
+                word[place] |= kind(1 << bit)
+            rates.append(((word >> kind(bit)) & kind(1)).mean() ** HASHES)
         return cls(names, slots, np.array(rates))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text (row) and language (column), the share of the text's
         n-grams in that language, corrected for false positives."""
         grams, at = ngrams(texts)
-        bits = int(len(self.slots)).bit_length() - 1
-        mask = np.full(len(grams), np.iinfo(self.slots.dtype).max, self.slots.dtype)
-        for place in self.places(grams, bits):
-            mask &= self.slots[place]
+        bits, kind = self.slots.shape[1].bit_length() - 1, self.slots.dtype.type
         total = np.maximum(np.diff(at), 1)
         out = np.zeros((len(texts), len(self.languages)))
         for i, false in enumerate(self.false_rate):
-            seen = np.concatenate([[0], np.cumsum(mask >> self.slots.dtype.type(i) & self.slots.dtype.type(1), dtype=np.int64)])
+            if i % 64 == 0:
+                mask = np.full(len(grams), np.iinfo(kind).max, kind)
+                for place in self.places(grams, bits):
+                    mask &= self.slots[i // 64][place]
+            seen = np.concatenate([[0], np.cumsum(mask >> kind(i % 64) & kind(1), dtype=np.int64)])
             out[:, i] = ((seen[at[1:]] - seen[at[:-1]]) / total - false) / (1 - false)
         return out.clip(0, 1)
 
@@ -94,14 +97,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
     A language contains an n-gram that makes up at least ``least_share`` of its
     n-grams (so at most 50,000) and ``contrast`` times its largest share in any
-    language. Rows without a language are left out; at most 64 are supported.
+    language. Rows without a language (null or ``und``) are left out.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+        .where(F.col("lang") != UNKNOWN)
+    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilter([], np.zeros(1, np.uint8), np.zeros(0))
+        return LanguageFilter([], np.zeros((0, 1), np.uint8), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text", F.length("text")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -120,8 +122,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     shares = counted.join(F.broadcast(totals), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share")) \
         .where(F.col("share") >= least_share)
     most = shares.groupBy("gram").agg(F.max("share").alias("most"))
-    kept = shares.join(most, "gram").where(F.col("share") >= contrast * F.col("most")).select("lang", "gram").toPandas()
-    return LanguageFilter.build({k: kept.gram[kept.lang == k].to_numpy() for k in sizes})
+    kept = shares.join(most, "gram").where(F.col("share") >= contrast * F.col("most"))
+    # numbers instead of names keep the collected table small, however many languages there are
+    number = F.create_map(*[F.lit(x) for i, k in enumerate(sizes) for x in (k, i)])
+    found = kept.select(number[F.col("lang")].alias("lang"), "gram").toPandas()
+    return LanguageFilter.build({k: found.gram[found.lang == i].to_numpy() for i, k in enumerate(sizes)})
 
 
 def identify(docs: DataFrame, model: LanguageFilter, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
