@@ -32,8 +32,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language (null or no letters)."""
-    found = language.identify(docs, language.train(docs), keep=tuple(docs.columns), lang_name="_language", score_name="_share")
+    """Drops documents whose language is ``und``, which is the only ground for
+    rejection: a null text or one without letters. If no document has a known
+    language, none can be learned, and the letters alone decide."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, keep=tuple(docs.columns), lang_name="_language", score_name="_share")
     return found.where(F.col("_language") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 import corpus_pipeline
 from utxoscope.llm.frames import store
 
@@ -19,6 +21,15 @@ def test_stages(spark, data_dir):
     assert packed.select("doc_id").distinct().count() == kept
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_with_letters_stay_when_no_language_is_known(spark, lang):
+    texts = ["a quiet walk along the river", "Größe", "語", "123 !", "", None]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2]
+
+
 def test_copies_leave_one_row_whatever_their_ids(spark):
     clean = "a quiet walk along the river before the rain came down on us all"
     rows = [(1, clean, "x"), (1, clean, "x"), (None, clean, "y"), (None, "another text about a mill and its wheel", None), (7, None, "x"), (8, "", "x")]
