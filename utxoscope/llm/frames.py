@@ -47,14 +47,15 @@ def sliced(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 
 def map_text(df: DataFrame, text: str, schema: str,
-             work: Callable[[pa.RecordBatch], dict[str, object]], keep: tuple[str, ...]) -> DataFrame:
-    """Runs ``work`` on bounded slices of ``df``; the result has the ``keep``
-    columns unchanged followed by the columns ``work`` returns."""
+             work: Callable[[pa.RecordBatch], dict[str, object]], keep: tuple[str, ...],
+             limit: int = SLICE_BYTES) -> DataFrame:
+    """Runs ``work`` on slices of ``df`` of about ``limit`` bytes of text; the result
+    has the ``keep`` columns unchanged followed by the columns ``work`` returns."""
     full = StructType([*df.select(*keep).schema.fields, *StructType.fromDDL(schema).fields])
     arrow = to_arrow_schema(full)
 
     def run(batches):
-        for part in sliced(batches, text):
+        for part in sliced(batches, text, limit):
             made = work(part)
             cols = [part.column(k) if k in keep else made[k] for k in arrow.names]
             yield pa.RecordBatch.from_arrays(

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxoscope.llm import (
-    archives, credentials, decontamination, language, licenses, packing, pages, simhash, sketches, toxicity)
-from utxoscope.sources.tables import read_table
+    alignment, archives, credentials, decontamination, filter_audit, language, licenses, packing, pages, passages, simhash,
+    sketches, toxicity)
+from utxoscope.session import run_folder
+from utxoscope.sources.tables import read_table, stream_path
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -123,3 +125,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All web pages, written to web archives and listed from what is read back."""
     packages = archives.archive(read_table(spark, folder, "pages"))
     return archives.read_packages(packages, payload=False).drop("payload")
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that an earlier document holds: how many words
+    they lose, and a digest of the words they keep."""
+    found = passages.without_repeats(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document. Both files lie in
+    the folder that ``TOKENIZER_DIR`` names."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_link_counts(aligned.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups",
+        F.aggregate("times", F.lit(0).cast("long"), lambda s, x: s + x).alias("n_links"), digest.alias("groups_sha256"),
+        "pairs", "times"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order. There are
+    as many buckets of texts as the table needs to keep each small."""
+    buckets = 4 * max(1, len(read_table(spark, folder, "documents").inputFiles()))
+    counts = filter_audit.count_failures(spark, stream_path(folder, "documents"), read_table(spark, folder, "labels"),
+                                         run_folder(spark, "filter-audit"), buckets)
+    return filter_audit.interactions(counts)

@@ -21,6 +21,11 @@ _LOWER[65:91] += 32
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 
+# bytes as they are, moved up by one so that a zero byte counts in a hash
+_PLAIN = np.arange(1, 257, dtype=np.uint16)
+_IS_PLAIN = np.ones(257, dtype=bool)
+_IS_PLAIN[[10, 11, 12, 13, 14, 33]] = False
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -71,9 +76,18 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Words:
+    return _split(texts, _LOWER, _IS_WORD)
+
+
+def split_plain_words(texts: pa.Array) -> Words:
+    """Words between ASCII white space, in their own case."""
+    return _split(texts, _PLAIN, _IS_PLAIN)
+
+
+def _split(texts: pa.Array, fold: np.ndarray, is_word: np.ndarray) -> Words:
     raw, at = text_bytes(texts)
-    data = _LOWER[raw]
-    inside = _IS_WORD[data]
+    data = fold[raw]
+    inside = is_word[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = before[1:].copy()
