@@ -27,6 +27,7 @@ from utxoscope.llm.frames import map_text, store
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_BYTES = 1 << 18
 BLOCK_PAIRS = 1 << 19
 LINKS = "pairs array<bigint>, times array<bigint>"
 
@@ -61,17 +62,18 @@ class Aligner:
         self.a_size, self.b_size = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
         self.digits = _digit_table(max(len(self.a_bytes), len(self.b_bytes)))
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and the text, or none where they do not spell it."""
+        none = np.zeros(0, np.int64)
         if not text:
-            return [], []
+            return none, none
         whole = " " + text
         a = self.quick.encode_ordinary(whole) if self.latin(text) else self.exact.encode(whole, add_special_tokens=False).ids
         b = self.pieces.encode(text)
         want = whole.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != want or b"".join(map(self.b_bytes.__getitem__, b)) != want:
-            return [], []
-        return a, b
+            return none, none
+        return np.array(a, np.int64), np.array(b, np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +114,7 @@ def _aligned(tool: Aligner, texts: list[str | None]) -> dict:
     """Groups and links of all texts, as one string of bytes: every text's end is
     an end of both sides, so no group joins two texts."""
     made = [tool.encode(t) for t in texts]
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in zip(*made))
+    a, b = (np.concatenate(side) for side in zip(*made))
     a_n, b_n = (np.array([len(ids) for ids in side]) for side in zip(*made))
     a_ends, b_ends = np.cumsum(tool.a_size[a]), np.cumsum(tool.b_size[b])
     a_cut, b_cut = common_cuts(a_ends, b_ends)
@@ -125,7 +127,8 @@ def _aligned(tool: Aligner, texts: list[str | None]) -> dict:
     out["groups"] = [raw[i:max(i, j - 1)] for i, j in zip(edge, edge[1:])]
 
     # within a group every end of either side closes one link
-    end = np.union1d(a_ends, b_ends)
+    end = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    end = end[np.append(True, end[1:] != end[:-1])]
     x, y = np.searchsorted(a_ends, end), np.searchsorted(b_ends, end)
     doc = np.repeat(np.arange(len(texts)), a_n)[x]
     pair = a[x] << 32 | b[y]
@@ -152,7 +155,7 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col: str =
     def work(part: pa.RecordBatch) -> dict:
         return _aligned(aligner(byte_vocabulary, piece_model), part.column("text").to_pylist())
 
-    return map_text(src, "text", f"n_a long, n_b long, n_groups long, groups string, {LINKS}", work, ("id",))
+    return map_text(src, "text", f"n_a long, n_b long, n_groups long, groups string, {LINKS}", work, ("id",), SLICE_BYTES)
 
 
 def _blocks(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,20 @@ from utxoscope.llm.words import mix, run_hashes, split_plain_words
 SEED_WORDS = 4
 SLICE_BYTES = 4 << 20
 LONGEST = 1024
-STRETCH = "bucket long, id long, digest long, start long, length long, packed binary"
+DIGEST_BITS = 21
+STRETCH = "bucket long, id long, place long, packed binary"
+
+# A place is one whole number, as most of what travels is places: the first word of a
+# stretch, its number of windows (at most LONGEST), and a digest of the text, which
+# tells apart texts under one id.
+
+
+def _place(start: np.ndarray, length: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    return start << 32 | length << DIGEST_BITS | digest
 
 
 def _digest(text: str | None) -> int:
-    return zlib.crc32((text or "").encode())
+    return zlib.crc32((text or "").encode()) % (1 << DIGEST_BITS)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,7 +88,7 @@ def _stretches(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
     seed = min(SEED_WORDS, size)
     at, key = run_hashes(words, size)
     if not len(at):
-        return _rows(*[[]] * 5, pa.array([], pa.binary()))
+        return _rows(*[[]] * 3, pa.array([], pa.binary()))
     seeds = np.full(len(words.hash), np.iinfo(np.uint64).max, np.uint64)
     own, hashes = run_hashes(words, seed)
     seeds[own] = hashes
@@ -100,7 +109,7 @@ def _stretches(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
     here = doc[first]
     spread = mix(ids.astype(np.uint64) ^ digests.astype(np.uint64))[here]  # settled repeats go anywhere
     bucket = np.where(known[first], spread, least[first]).view(np.int64)
-    return _rows(bucket, ids[here], digests[here], at[first] - words.first[here], length,
+    return _rows(bucket, ids[here], _place(at[first] - words.first[here], length, digests[here]),
                  pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]))
 
 
@@ -110,14 +119,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for i in range(0, whole.num_rows, 1 << 15):  # 16 bits number the buckets of a part
             part = whole.slice(i, 1 << 15)
-            bucket, ids, digest, start, length = (part.column(c).to_numpy() for c in range(5))
-            raw = b"".join(part.column(5).to_pylist())
-            open_ = pc.binary_length(part.column(5)).to_numpy(zero_copy_only=False) > 0
+            bucket, ids, place = (part.column(c).to_numpy() for c in range(3))
+            raw = b"".join(part.column(3).to_pylist())
+            open_ = pc.binary_length(part.column(3)).to_numpy(zero_copy_only=False) > 0
             if not open_.all():
                 yield part.filter(pa.array(~open_)).drop_columns(["bucket", "packed"])
             if not open_.any():
                 continue
-            bucket, ids, digest, start, length = (c[open_] for c in (bucket, ids, digest, start, length))
+            bucket, ids, place = (c[open_] for c in (bucket, ids, place))
+            length = place >> DIGEST_BITS & (1 << 32 - DIGEST_BITS) - 1
             group = np.concatenate([[0], np.cumsum(bucket[1:] != bucket[:-1])]).astype(np.uint64)
             wide = np.zeros((len(raw) // 6, 8), np.uint8)
             wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
@@ -141,15 +151,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, end = np.flatnonzero(found & ~before), np.flatnonzero(found & ~after)
             r = row[begin]
             offset = begin - (np.cumsum(length) - length)[r]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in (ids[r], digest[r], start[r] + offset, end - begin + 1)],
-                ["id", "digest", "start", "length"])
+            found_at = _place((place[r] >> 32) + offset, end - begin + 1, place[r] % (1 << DIGEST_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[r]), pa.array(found_at)], ["id", "place"])
 
 
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
-    """(id, digest, start, length): ``length`` windows in a row, from word ``start``
-    on, that also start in a document with a smaller id. ``digest`` tells apart
-    texts under one id."""
+    """(id, place): windows in a row that also start in a document with a smaller id."""
     src = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def pack(batches):
@@ -157,7 +164,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield _stretches(part, size)
 
     return src.mapInArrow(pack, STRETCH).repartition("bucket").sortWithinPartitions("bucket", "id") \
-        .mapInArrow(_settle, "id long, digest long, start long, length long")
+        .mapInArrow(_settle, "id long, place long")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
@@ -170,22 +177,23 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     table gives no rows.
     """
     found = repeated_stretches(docs, id_col, text_col, size) \
-        .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")) \
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
+        .groupBy(F.col("id").alias("_id"), (F.col("place") % (1 << DIGEST_BITS)).alias("_digest")) \
+        .agg(F.collect_list("place").alias("places"))
     src = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    digest = F.crc32(F.coalesce("text", F.lit("")))
+    digest = F.crc32(F.coalesce("text", F.lit(""))) % (1 << DIGEST_BITS)
     both = src.join(found, (F.col("id") == F.col("_id")) & (digest == F.col("_digest")), "left") \
-        .select("id", "text", "starts", "lengths")
+        .select("id", "text", "places")
 
     def work(part: pa.RecordBatch) -> dict:
         counts, removed, kept = [], [], []
-        for text, starts, lengths in zip(*(part.column(c).to_pylist() for c in ("text", "starts", "lengths"))):
+        for text, places in zip(part.column("text").to_pylist(), part.column("places")):
             words = (text or "").encode().split()
             counts.append(len(words))
-            if starts:
-                edge = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edge, starts, 1)
-                np.add.at(edge, np.add(starts, lengths) + size - 1, -1)
+            if places.is_valid:
+                place, edge = places.values.to_numpy(), np.zeros(len(words) + 1, np.int64)
+                start, length = place >> 32, place >> DIGEST_BITS & (1 << 32 - DIGEST_BITS) - 1
+                np.add.at(edge, start, 1)
+                np.add.at(edge, start + length + size - 1, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()]
             removed.append(counts[-1] - len(words))
             kept.append(b" ".join(words).decode())
