@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from utxoscope.llm.frames import map_text, store
+from utxoscope.llm.tokens import byte_symbols
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,9 +47,7 @@ class Aligner:
         self.exact = Tokenizer.from_file(byte_vocabulary)
         self.exact.encode_special_tokens = True
         special = self.exact.get_added_tokens_decoder()
-        # printable bytes stand for themselves, the others for characters from 256 on
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+        byte_of = byte_symbols()
         spelled = {i: bytes(byte_of[c] for c in s) for s, i in self.exact.get_vocab().items() if i not in special}
         self.a_bytes = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, special_tokens={},
