@@ -1,5 +1,7 @@
 """Known-answer vectors for every step of the address ladder."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +9,22 @@ from utxoscope.functions import addresses as A
 from utxoscope.functions.base58 import b58encode
 from utxoscope.schemas import SCRIPT_PUB_KEY
 
+
+
+def base58_check(data_hex):
+    data = bytes.fromhex(data_hex)
+    return b58encode(data + sha256(sha256(data).digest()).digest()[:4])
+
+
 # Public key of the secp256k1 generator point, and the hash160 of the
 # genesis block's output key: both have well-known addresses.
 G = "0279be667ef9dcbbac55a06295ce870b07029bfcdb2dce28d959f2815b16f81798"
 H = "62e907b15cbf27d5425399ebf6f0fb50ebb88f18"
 CHECKSIGS = " ".join(["OP_CHECKSIG"] * 101)
 
+# the hash160 of no bytes is b472a266d0bd89c13706a4132ccfb16f7c3b9fcb
+EMPTY_SCRIPT = base58_check("05b472a266d0bd89c13706a4132ccfb16f7c3b9fcb")
+
 LADDER = [
     # (type, asm, hex, address, addresses) -> expected
     ((None, None, None, "X", ["Y"]), "X"),
@@ -37,6 +49,9 @@ LADDER = [
     (("nulldata", "", "", None, None), "UNKNOWN_"),
     (("nulldata", "OP_NOP", "61", None, None), "UNKNOWN_OP_NOP"),
     (("scripthash", "x y", "abc", None, None), "UNKNOWN_x y"),
+    (("scripthash", "", "", None, None), EMPTY_SCRIPT),
+    (("multisig", None, None, None, None), EMPTY_SCRIPT),
+    (("pubkey", "", None, None, None), "UNKNOWN_"),
     ((None, "OP_FOO", "", None, None), "UNKNOWN_OP_FOO"),
 ]
 
@@ -77,3 +92,11 @@ def test_standard_multisig_hashes_the_text(spark):
 @pytest.mark.parametrize("data,want", [(b"\0\0\x01", "112"), (b"", ""), (b"\x00", "1")])
 def test_base58_leading_zeros(data, want):
     assert b58encode(data) == want
+
+
+def test_script_hash_address(spark):
+    rows = [("scripthash", "", f"a914{H}87"), ("multisig", "asm", ""), ("multisig", "asm", None), ("scripthash", "x y", "abc"),
+            ("scripthash", None, "zz")]
+    df = spark.createDataFrame(rows, "type string, asm string, hex string")
+    got = [r[0] for r in df.select(A.script_hash_address(F.col("hex"), F.col("asm"))).collect()]
+    assert got == ["3C8gcQisLEtN3B2XLvKykzup34PBjzfABU", EMPTY_SCRIPT, EMPTY_SCRIPT, "UNKNOWN_x y", "UNKNOWN_"]

@@ -18,6 +18,7 @@ from utxoscope.config import P2PKH_MAINNET, P2PKH_TESTNET, P2SH_MAINNET, P2SH_TE
 from utxoscope.functions import base58
 
 _EVEN_HEX = r"^([0-9a-fA-F]{2})+$"
+_SCRIPT = r"^([0-9a-fA-F]{2})*$"
 _HEX40 = r"^[0-9a-fA-F]{40}$"
 
 
@@ -59,6 +60,11 @@ def hex_ok(data: Column) -> Column:
     return F.coalesce(data.rlike(_EVEN_HEX), F.lit(False))
 
 
+def script_ok(script_hex: Column) -> Column:
+    """Whole bytes in hexadecimal; a script, unlike a key, may have none."""
+    return F.coalesce(script_hex.rlike(_SCRIPT), F.lit(False))
+
+
 def unknown_label(asm: Column) -> Column:
     return F.concat(F.lit("UNKNOWN_"), F.substring(asm, 1, 30))
 
@@ -119,11 +125,11 @@ def with_attributed_address(df: DataFrame, spk: str, out: str = "address",
     staged = staged.withColumn("_a_pkh_ok", pkh_ok).withColumns({
         "_a_ver": (F.when((r == "d") & hex_ok(first), F.lit(P2PKH_MAINNET))
                    .when((r == "e") & F.col("_a_pkh_ok"), pkh_version)
-                   .when((r == "f") & hex_ok(hx), F.lit(P2SH_MAINNET if mainnet else P2SH_TESTNET))
+                   .when((r == "f") & script_ok(hx), F.lit(P2SH_MAINNET if mainnet else P2SH_TESTNET))
                    ).cast("int"),
         "_a_data": (F.when((r == "d") & hex_ok(first), first)
                     .when((r == "e") & F.col("_a_pkh_ok"), pkh_payload)
-                    .when((r == "f") & hex_ok(hx), hx)),
+                    .when((r == "f") & script_ok(hx), hx)),
     })
     staged = staged.withColumn("_a_enc", encode_address(F.col("_a_ver"), F.col("_a_data"), r != "e"))
     nulldata = F.concat(F.lit("OP_RETURN_"),
@@ -158,10 +164,10 @@ def pubkey_hash_address(script_hex: Column, mainnet: bool = True) -> Column:
 
 
 def script_hash_address(script_hex: Column, asm: Column, mainnet: bool = True) -> Column:
-    """P2SH-style address of HASH160 of the whole script; the UNKNOWN label
-    for hex that is empty, odd or not hexadecimal."""
+    """P2SH-style address of HASH160 of the whole script, also of an empty one;
+    the UNKNOWN label for hex that is odd or not hexadecimal."""
     hx = F.coalesce(script_hex, F.lit(""))
-    ok = hex_ok(hx)
+    ok = script_ok(hx)
     version = F.lit(P2SH_MAINNET if mainnet else P2SH_TESTNET)
     return F.when(ok, encode_address(version.cast("int"), F.when(ok, hx), F.lit(True))) \
         .otherwise(unknown_label(F.coalesce(asm, F.lit(""))))

@@ -14,7 +14,7 @@ from utxoscope.schemas import ENRICHED, ENRICHED_COLUMNS
 #: Fields that a node may not report; the log then holds them as null.
 OPTIONAL = ("size", "vsize")
 
-#: An id or address that is not a JSON string; quotes inside strings are escaped.
+#: An id or address, in the record or elsewhere, that is not a JSON string.
 NOT_TEXT = r'''"(?:tx_id|address)"\s*:\s*[^"\s]'''
 
 
@@ -23,27 +23,47 @@ def _legs_ok(c):
                     & x.getField("amount").isNotNull() & x.getField("tx_id").isNotNull())
 
 
+def _texts_ok(text):
+    """Whether the record's own ids and addresses are JSON strings; the parser would
+    turn any other value into one. Only suspicious messages are looked at closely."""
+    record = F.try_parse_json(text)
+
+    def kind(path):
+        return F.schema_of_variant(F.variant_get(record, path, "variant"))
+
+    def legs_ok(path):
+        return (kind(path) == "ARRAY<VOID>") | (kind(path).contains("address: STRING") & kind(path).contains("tx_id: STRING"))
+
+    strict = (kind("$.tx_id") == "STRING") & legs_ok("$.vins") & legs_ok("$.vouts")
+    return F.when(text.rlike(NOT_TEXT), F.coalesce(strict, F.lit(False))).otherwise(True)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Parse every message; ``decoded`` is false when the value is not a
-    complete JSON object holding every field of the record with its type
-    (a size the node did not report is held as null) and nothing after it."""
+    """Parse every message; ``decoded`` is false, and ``r`` null, when the value is not
+    a complete JSON object holding every field of the record with its type (a size the
+    node did not report is held as null) and nothing after it. Other fields are ignored.
+
+    The record leaves through a generator, so that filters on its fields are not moved
+    below the parser, which would then run once for each."""
     text = F.col("value").cast("string")
     # the parser stops at the end of an object, so text after it shows only inside a wider one
     wrapped = F.from_json(F.concat(F.lit('{"r":['), text, F.lit('],"end":1}')),
                           T.StructType([T.StructField("r", T.ArrayType(ENRICHED)), T.StructField("end", T.IntegerType())]),
                           {"mode": "PERMISSIVE"})
-    parsed = messages.select("partition", "offset", "key", "value", wrapped.alias("w")) \
-        .select("partition", "offset", "key", "value", F.get("w.r", F.lit(0)).alias("r"),
-                ((F.size("w.r") == 1) & F.col("w.end").isNotNull()).alias("whole"))
-    complete = F.col("whole") & ~text.rlike(NOT_TEXT)
-    for name in ENRICHED_COLUMNS:
-        held = F.col(f"r.{name}").isNotNull()
-        if name in OPTIONAL:
-            fields = F.from_json(F.col("value").cast("string"), "map<string,string>")
-            held = held | (F.map_contains_key(fields, name) & fields[name].isNull())
-        complete = complete & held
-    complete = complete & _legs_ok(F.col("r.vins")) & _legs_ok(F.col("r.vouts"))
-    return parsed.withColumn("decoded", F.coalesce(complete, F.lit(False))).drop("whole")
+
+    def checked(w):
+        r = F.get(w["r"], F.lit(0))
+        complete = (F.size(w["r"]) == 1) & w["end"].isNotNull() & _legs_ok(r["vins"]) & _legs_ok(r["vouts"])
+        for name in ENRICHED_COLUMNS:
+            held = r[name].isNotNull()
+            if name in OPTIONAL:
+                fields = F.from_json(text, "map<string,string>")
+                held = F.when(held, True).otherwise(F.map_contains_key(fields, name) & fields[name].isNull())
+            complete = complete & held
+        return F.when(complete & _texts_ok(text), r)
+
+    return messages.select("partition", "offset", "key", "value", F.explode_outer(F.transform(F.array(wrapped), checked)).alias("r")) \
+        .withColumn("decoded", F.col("r").isNotNull())
 
 
 def quarantined_messages(decoded: DataFrame) -> DataFrame:
