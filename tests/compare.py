@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ["block_docs", "dump_lines", "tx_log", "indexed_heights", "balance_state",
-          "backfill_requests", "watch_addresses"]
+          "backfill_requests", "watch_addresses", "rival_blocks"]
 
 
 def duck(folder: str, sql: str):

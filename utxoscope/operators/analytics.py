@@ -9,14 +9,36 @@ from utxoscope.operators.ledger import month_of
 from utxoscope.operators.prefix import prefix_sum
 
 
-def utxo_set(index: DataFrame, block_outputs: DataFrame, spent: DataFrame) -> DataFrame:
-    """Outputs no input spends: index rows (winning over block rows for the
+def known_outputs(index: DataFrame, block_outputs: DataFrame) -> DataFrame:
+    """All outputs, spent or not: index rows (winning over block rows for the
     same outpoint) and block outputs (lowest height per id)."""
     idx = index.select("tx_id", "n", "address", F.col("value").alias("amount"),
                        F.lit("index").alias("source"), F.lit(None).cast("long").alias("created_height"))
     blk = block_outputs.join(index.select("tx_id", "n"), ["tx_id", "n"], "left_anti").select(
         "tx_id", "n", "address", "amount", F.lit("block").alias("source"), "created_height")
-    return idx.unionByName(blk).join(spent.select("tx_id", "n"), ["tx_id", "n"], "left_anti")
+    return idx.unionByName(blk)
+
+
+def utxo_set(index: DataFrame, block_outputs: DataFrame, spent: DataFrame) -> DataFrame:
+    """The known outputs that no input spends."""
+    return known_outputs(index, block_outputs).join(spent.select("tx_id", "n"), ["tx_id", "n"], "left_anti")
+
+
+def coin_cohorts(outputs: DataFrame, created: DataFrame, spending: DataFrame, months: list[str]) -> DataFrame:
+    """(month, created_month, amount, outputs): what is still held at each month's end,
+    by the month it dates from. ``created`` holds (tx_id, created_month), ``spending``
+    (tx_id, n, month) for every spending input; an output of neither is older than the
+    blocks and unspent.
+
+    Outputs are summed by the two months that bound their life before any month's end
+    is looked at, so no output is listed once a month."""
+    spent = spending.groupBy("tx_id", "n").agg(F.min("month").alias("spent_month"))
+    lives = (outputs.select("tx_id", "n", "amount").join(created, "tx_id", "left").join(spent, ["tx_id", "n"], "left")
+             .groupBy("created_month", "spent_month").agg(F.sum("amount").alias("amount"), F.count("*").alias("outputs")))
+    held = F.filter(F.array(*[F.lit(m) for m in months]).cast("array<string>"), lambda m: (
+        F.col("created_month").isNull() | (F.col("created_month") <= m)) & (F.col("spent_month").isNull() | (m < F.col("spent_month"))))
+    return lives.select("*", F.explode(held).alias("month")).groupBy("month", "created_month").agg(
+        F.sum("amount").cast("long").alias("amount"), F.sum("outputs").cast("long").alias("outputs"))
 
 
 def address_utxo_totals(utxo: DataFrame) -> DataFrame:

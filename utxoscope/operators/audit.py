@@ -121,3 +121,17 @@ def differing_deliveries(block_docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.rank().over(order) == 1)
             .select("height", "hash", "previousblockhash", "time", "nonce", "tx_count", "copies",
                     "kept"))
+
+
+def unbalanced_addresses(index: DataFrame, outputs: DataFrame, legs: DataFrame, utxo: DataFrame) -> DataFrame:
+    """Addresses whose books do not close: what they held before the first block, plus
+    receipts, minus spending, differs from their unspent outputs. The three sources are
+    summed in one pass, so every address is shuffled once."""
+    before = index.join(outputs.select("tx_id", "n").distinct(), ["tx_id", "n"], "left_anti")
+    entries = before.select("address", F.lit("opening").alias("entry"), F.col("value").alias("amount")) \
+        .unionByName(legs.select("address", F.when(F.col("side") == "out", "received").otherwise("sent").alias("entry"), "amount")) \
+        .unionByName(utxo.select("address", F.lit("closing").alias("entry"), "amount"))
+    sums = entries.groupBy("address").agg(*[
+        F.coalesce(F.sum(F.when(F.col("entry") == e, F.col("amount"))), F.lit(0)).cast("long").alias(e)
+        for e in ("opening", "received", "sent", "closing")])
+    return sums.withColumn("difference", F.expr("opening + received - sent - closing")).where("difference != 0")

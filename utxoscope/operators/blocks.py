@@ -138,3 +138,14 @@ def flatten_outputs(valid: DataFrame, mainnet: bool = True) -> DataFrame:
         F.coalesce(spk.getField("asm"), F.lit("")).alias("script_asm"),
         spk.alias("_spk"))
     return with_attributed_address(typed, "_spk", "address", mainnet).drop("_spk")
+
+
+def block_summaries(blocks: DataFrame) -> DataFrame:
+    """(height, hash, time, tx_count, rejected, out_amount) per block: its transactions,
+    those whose document is incomplete, and the value of the outputs of the others. Each
+    document is summed up where it lies."""
+    bad = F.filter("tx", lambda t: malformed_reason(t).isNotNull())
+    good = F.filter("tx", lambda t: malformed_reason(t).isNull())
+    paid = F.aggregate(F.flatten(F.transform(good, lambda t: t["vout"])), F.lit(0).cast("long"), lambda s, o: s + to_satoshi(o["value"]))
+    return blocks.select("height", "hash", "time", *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
+        (F.size("tx"), "tx_count"), (F.size(bad), "rejected"), (paid, "out_amount"))])

@@ -14,7 +14,10 @@ from utxoscope.operators import analytics as AN
 from utxoscope.operators import audit as AU
 from utxoscope.operators import blocks as B
 from utxoscope.operators import enrich as E
+from utxoscope.operators import reorgs as RO
 from utxoscope.operators import resolve as R
+from utxoscope.operators import taint as TA
+from utxoscope.operators.ledger import month_of
 from utxoscope.plans.common import block_frames, new_run
 from utxoscope.sources import dump as D
 from utxoscope.sources import sinks as S
@@ -177,6 +180,40 @@ def utxo_set(spark: SparkSession, folder: str) -> DataFrame:
     return AN.utxo_set(bf.index, R.block_outputs(bf.kept_outputs), bf.spent_outpoints)
 
 
+def coin_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unspent value at each month's end by the month it dates from."""
+    bf = block_frames(spark, folder)
+    month = month_of(F.timestamp_seconds("time"))
+    times = bf.block_docs.where("height IS NOT NULL").groupBy("height").agg(F.max_by("time", "hash").alias("time")) \
+        .select(F.col("height").alias("block_height"), month.alias("month"))
+    months = sorted(r[0] for r in times.select("month").distinct().collect())  # calendar months, however many blocks
+    created = R.first_occurrence(bf.kept_transactions).withColumnRenamed("created_height", "block_height") \
+        .join(times, "block_height").select("tx_id", F.col("month").alias("created_month"))
+    spending = R.spending_inputs(bf.inputs).join(times, "block_height") \
+        .select(F.col("prev_tx_id").alias("tx_id"), F.col("prev_n").alias("n"), "month")
+    return AN.coin_cohorts(AN.known_outputs(bf.index, R.block_outputs(bf.kept_outputs)), created, spending, months)
+
+
+def reconcile_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses whose receipts and spending do not lead to their unspent outputs."""
+    bf = block_frames(spark, folder)
+    return AU.unbalanced_addresses(bf.index, bf.kept_outputs, bf.legs, utxo_set(spark, folder))
+
+
+def trace_taint(spark: SparkSession, folder: str) -> DataFrame:
+    """Unspent outputs that hold money from the watched addresses."""
+    bf = block_frames(spark, folder)
+    watched = Tables(spark, folder).watch_addresses
+    shares = TA.transaction_shares(*TA.spending_flows(bf.kept_resolved, bf.kept_transactions, watched))
+    return TA.tainted_outputs(utxo_set(spark, folder), shares, watched)
+
+
+def reorg_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that the losing ones of all rival documents held alone."""
+    t = Tables(spark, folder)
+    return RO.reorg_losses(RO.rival_transactions(t.block_docs.unionByName(t.rival_blocks)))
+
+
 def address_utxo_totals(spark: SparkSession, folder: str) -> DataFrame:
     return AN.address_utxo_totals(utxo_set(spark, folder))
 
@@ -244,7 +281,6 @@ def chain_continuity(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocks_between(spark: SparkSession, folder: str, t0=None, t1=None) -> DataFrame:
     from utxoscope.operators.ledger import blocks_between as between
-    from utxoscope.operators.ledger import month_of
 
     headers = B.block_headers(block_frames(spark, folder).blocks)
     if t0 is None and t1 is None:
@@ -475,3 +511,42 @@ months AS (SELECT DISTINCT date_trunc('month', block_time) AS m FROM h),
 second AS (SELECT m FROM months ORDER BY m LIMIT 1 OFFSET 1)
 SELECT height, hash, block_time FROM h, second
 WHERE block_time >= second.m AND block_time < second.m + INTERVAL 1 MONTH"""
+
+# Every valid transaction of both tables, and whether its document won its height.
+REORG_LOSSES_SQL = """
+WITH docs AS (SELECT height, hash, tx FROM block_docs UNION ALL SELECT height, hash, tx FROM rival_blocks),
+el AS (SELECT height, hash = max(hash) OVER (PARTITION BY height) AS wins, unnest(tx) AS t FROM docs WHERE height IS NOT NULL),
+ok AS (
+  SELECT height, wins, t.txid AS tx_id, t.vin AS vin,
+         list_sum([CAST(CAST(o.value AS DECIMAL(38, 8)) * 100000000 AS BIGINT) for o in t.vout]) AS amount,
+         coalesce(t.vin[len(t.vin)].coinbase IS NOT NULL, false) AS is_coinbase
+  FROM el WHERE t.txid IS NOT NULL AND t.vin IS NOT NULL AND t.vout IS NOT NULL
+    AND len(list_filter(t.vout, lambda o: o IS NULL OR o.value IS NULL OR o.n IS NULL OR o.scriptPubKey IS NULL)) = 0),
+spends AS (SELECT height, wins, tx_id, unnest(vin) AS i FROM ok),
+lost AS (SELECT * FROM ok l WHERE NOT wins AND NOT EXISTS (SELECT 1 FROM ok w WHERE w.wins AND w.tx_id = l.tx_id))
+SELECT height AS block_height, tx_id, CAST(max(coalesce(amount, 0)) AS BIGINT) AS amount, bool_or(is_coinbase) AS is_coinbase,
+       (SELECT min(w.tx_id) FROM spends s JOIN spends w ON w.wins AND w.i.txid = s.i.txid AND coalesce(w.i.vout, 0) = coalesce(s.i.vout, 0)
+        WHERE s.height = l.height AND s.tx_id = l.tx_id AND NOT s.wins) AS conflict_tx_id
+FROM lost l GROUP BY height, tx_id"""
+
+# Every output is listed at every month's end that finds it unspent.
+COIN_COHORTS_SQL = LOOKUP_SQL + """
+, times AS (SELECT height, strftime(make_timestamp(time * 1000000), '%Y%m') AS month FROM blocks),
+kept AS (SELECT * FROM valid WHERE NOT (
+  t.txid IN ('d5d27987d2a3dfc724e359870c6644b40e497bdc0589a033220fe15429d88599',
+             'e3bf3d07d4b0375638d5f1db5255fe07ba2c4cb067cd81b84ee974b6585fb468') AND block_height IN (91812, 91722))),
+born AS (SELECT t.txid AS tx_id, min(block_height) AS height FROM kept GROUP BY 1),
+own AS (SELECT k.t.txid AS tx_id, unnest(k.t.vout) AS o FROM kept k JOIN born b ON b.tx_id = k.t.txid AND b.height = k.block_height),
+coins AS (
+  SELECT tx_id, n, value AS amount FROM idx UNION ALL
+  SELECT tx_id, o.n, any_value(CAST(CAST(o.value AS DECIMAL(38, 8)) * 100000000 AS BIGINT)) FROM own
+  WHERE NOT EXISTS (SELECT 1 FROM idx i WHERE i.tx_id = own.tx_id AND i.n = own.o.n) GROUP BY tx_id, o.n),
+spent AS (SELECT prev_tx_id, prev_n, min(month) AS month FROM req JOIN times ON height = block_height GROUP BY ALL),
+life AS (
+  SELECT c.amount, t.month AS created_month, s.month AS spent_month FROM coins c
+  LEFT JOIN born b ON b.tx_id = c.tx_id LEFT JOIN times t ON t.height = b.height
+  LEFT JOIN spent s ON s.prev_tx_id = c.tx_id AND s.prev_n = c.n)
+SELECT m.month, created_month, CAST(sum(amount) AS BIGINT) AS amount, count(*) AS outputs
+FROM life JOIN (SELECT DISTINCT month FROM times) m
+  ON coalesce(created_month <= m.month, true) AND coalesce(spent_month > m.month, true)
+GROUP BY ALL"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from utxoscope.schemas import BLOCK
 
@@ -14,6 +15,21 @@ def read_block_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCK).json(path)
 
 
+def decode_block_texts(texts: DataFrame) -> DataFrame:
+    """(value, block) for every text in the column ``value``: the typed document, or null
+    where the text is not one complete JSON object. Amounts go from the digits straight to
+    decimals. Unknown fields are ignored; a missing field is null."""
+    # the parser stops at the end of an object, so text after it shows only inside a wider one
+    wide = T.StructType([T.StructField("docs", T.ArrayType(BLOCK)), T.StructField("end", T.IntegerType())])
+    text = F.trim(F.col("value").cast("string"))
+
+    def whole(w):
+        return F.when(text.startswith("{") & (F.size(w["docs"]) == 1) & w["end"].isNotNull(), F.get(w["docs"], F.lit(0)))
+
+    parsed = F.from_json(F.concat(F.lit('{"docs":['), text, F.lit('],"end":1}')), wide)
+    return texts.select("value", F.explode_outer(F.transform(F.array(parsed), whole)).alias("block"))
+
+
 def scan_blocks(block_docs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """One document per height in ``[lo, hi]`` (both inclusive, both optional).
 
