@@ -12,9 +12,11 @@ block asks once for each of its pairs, however many links it has.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +39,15 @@ class Aligner:
     """Both tokenizers, with the bytes of every token."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.exact = Tokenizer.from_file(byte_vocabulary)
-        self.exact.encode_special_tokens = True
-        special = self.exact.get_added_tokens_decoder()
+        self.path = byte_vocabulary
+        with open(byte_vocabulary, encoding="utf-8") as f:
+            vocabulary = json.load(f)
+        special = {t["id"] for t in vocabulary["added_tokens"]}
         byte_of = byte_symbols()
-        spelled = {i: bytes(byte_of[c] for c in s) for s, i in self.exact.get_vocab().items() if i not in special}
+        spelled = {i: bytes(byte_of[c] for c in s) for s, i in vocabulary["model"]["vocab"].items() if i not in special}
         self.a_bytes = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, special_tokens={},
                                        mergeable_ranks={s: i for i, s in spelled.items()})
@@ -61,6 +60,16 @@ class Aligner:
         self.a_size, self.b_size = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
         self.digits = _digit_table(max(len(self.a_bytes), len(self.b_bytes)))
 
+    @cached_property
+    def exact(self):
+        """The vocabulary's own library, for texts beyond the Latin blocks."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and the text, or none where they do not spell it."""
         none = np.zeros(0, np.int64)
