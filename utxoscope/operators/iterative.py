@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from utxoscope.session import ensure_checkpoint_dir
+from utxoscope.session import ensure_checkpoint_dir, run_folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -12,3 +12,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor does not lose the round) and return a frame reading it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a table in the checkpoint folder and reads it back. A checkpoint
+    keeps what the optimizer knows about its columns, which doubles with every round
+    that compares them with each other; a table starts afresh."""
+    path = run_folder(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from utxoscope.operators import analytics as AN
 from utxoscope.operators import audit as AU
 from utxoscope.operators import balances as BAL
 from utxoscope.operators import clusters as CL
+from utxoscope.operators import communities as CO
 from utxoscope.operators import graph as G
 from utxoscope.operators import ledger as L
 from utxoscope.operators import pagerank as PR
@@ -264,6 +265,11 @@ def address_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return PR.pagerank(PR.payment_graph(log_frames(spark, folder).flow_edges))
 
 
+def flow_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of addresses that trade mostly among themselves."""
+    return CO.communities(PR.payment_graph(log_frames(spark, folder).flow_edges))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views under
 # their own names). Tests compare the jobs above with these independent
