@@ -37,8 +37,8 @@ def _fetch_partition(transport_factory: Callable[[], Transport], batch_size: int
                 hashes = call([("getblockhash", [h]) for h in chunk])
                 found = [(h, json.loads(x)) for h, x in zip(chunk, hashes) if x is not None]
                 docs = call([("getblock", [bh, 2]) for _, bh in found]) if found else []
-                yield pd.DataFrame({"height": [h for h, _ in found], "doc": list(docs)},
-                                   columns=["height", "doc"]).astype({"height": "int64"})
+                yield pd.DataFrame({"height": pd.Series([h for h, _ in found], dtype="int64"),
+                                    "doc": pd.Series(list(docs), dtype="object")})
     return fetch
 
 
@@ -47,5 +47,11 @@ def fetch_blocks(spark: SparkSession, lo: int, hi: int, transport_factory: Calla
     """Verbose block documents for heights ``lo..hi`` (inclusive)."""
     heights = spark.range(lo, hi + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
     raw = heights.mapInPandas(_fetch_partition(transport_factory, batch_size), "height long, doc string")
+    return decode_documents(raw)
+
+
+def decode_documents(raw: DataFrame) -> DataFrame:
+    """Typed blocks from a node's JSON texts (column ``doc``, null where it has no such
+    block). A text that does not parse fails the job."""
     return raw.where(F.col("doc").isNotNull()) \
         .select(F.from_json("doc", BLOCK, {"mode": "FAILFAST"}).alias("b")).select("b.*")
