@@ -41,11 +41,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def ensure_checkpoint_dir(spark: SparkSession, folder: str | None = None) -> str:
     """The session's checkpoint folder. Where none is set, one is set: the
-    given ``folder``, else a folder under the session's warehouse directory
-    (the storage the deployment already names for tables)."""
+    given ``folder``, else, in local runs only, a folder under the warehouse
+    directory. A cluster must name shared storage."""
     d = checkpoint_dir(spark)
     if d is None:
         if folder is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             folder = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
