@@ -14,6 +14,7 @@ from utxoscope.operators import analytics as AN
 from utxoscope.operators import audit as AU
 from utxoscope.operators import blocks as B
 from utxoscope.operators import enrich as E
+from utxoscope.operators import peeling as PE
 from utxoscope.operators import reorgs as RO
 from utxoscope.operators import resolve as R
 from utxoscope.operators import taint as TA
@@ -214,6 +215,11 @@ def reorg_losses(spark: SparkSession, folder: str) -> DataFrame:
     return RO.reorg_losses(RO.rival_transactions(t.block_docs.unionByName(t.rival_blocks)))
 
 
+def peel_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that was passed on from transaction to transaction, paying out a part in each."""
+    return PE.peel_chains(PE.peel_links(block_frames(spark, folder).kept))
+
+
 def address_utxo_totals(spark: SparkSession, folder: str) -> DataFrame:
     return AN.address_utxo_totals(utxo_set(spark, folder))
 

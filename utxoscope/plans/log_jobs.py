@@ -14,6 +14,7 @@ from utxoscope.operators import clusters as CL
 from utxoscope.operators import communities as CO
 from utxoscope.operators import graph as G
 from utxoscope.operators import ledger as L
+from utxoscope.operators import lots as LO
 from utxoscope.operators import pagerank as PR
 from utxoscope.operators import reach as RE
 from utxoscope.operators.iterative import cut_lineage
@@ -270,6 +271,11 @@ def flow_communities(spark: SparkSession, folder: str) -> DataFrame:
     return CO.communities(PR.payment_graph(log_frames(spark, folder).flow_edges))
 
 
+def match_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """When each address received what it spends, first in, first out."""
+    return LO.match_lots(log_frames(spark, folder).net)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views under
 # their own names). Tests compare the jobs above with these independent

@@ -13,7 +13,8 @@ from utxoscope.operators.chain import BlockFrames
 from utxoscope.plans.common import block_frames, chain_tip, new_run
 from utxoscope.sources import sinks as S
 from utxoscope.sources.tables import Tables
-from utxoscope.sources.txlog import read_transactions, to_messages
+from utxoscope.schemas import MESSAGE
+from utxoscope.sources.txlog import decode_messages, read_transactions, to_messages
 
 
 def skip_indexed_blocks(spark: SparkSession, folder: str, topic: str = TOPIC,
@@ -65,6 +66,38 @@ def backfill_range(spark: SparkSession, folder: str, topic: str = TOPIC) -> Data
     return read_transactions(spark.read.parquet(os.path.join(run, "log")))
 
 
+def republish_missing(blocks: DataFrame, dump_lines: DataFrame, messages: DataFrame, progress: DataFrame, store: str,
+                      topic: str = TOPIC, network: str = NETWORK) -> DataFrame:
+    """Publishes the transactions of recorded blocks that the log lacks, or holds only in
+    messages that do not decode, and returns them.
+
+    The log consists of ``messages`` and of what earlier runs appended to ``store``/log, so
+    a second run has nothing to do. Recorded heights with neither a record nor a block
+    are listed in ``store``/unrepairable."""
+    spark, path = blocks.sparkSession, os.path.join(store, "log")
+    log = messages.select(*MESSAGE.fieldNames()).unionByName(S.read_parquet_or_empty(spark, path, MESSAGE))
+    done = P.recorded(progress, topic, network).select("block_height")
+    held = decode_messages(log).where("decoded").select("r.block_height", "r.tx_id").join(done, "block_height", "left_semi").distinct().persist()
+    heights = blocks.select(F.col("height").alias("block_height"))
+    S.append_new_rows(done.join(held, "block_height", "left_anti").join(heights, "block_height", "left_anti"),
+                      os.path.join(store, "unrepairable"), ["block_height"])
+    due = blocks.join(done.withColumnRenamed("block_height", "height"), "height", "left_semi")
+    lost = BlockFrames(due).kept_transactions.select("block_height", "tx_id").join(held, ["block_height", "tx_id"], "left_anti").persist()
+    damaged = blocks.join(lost.select(F.col("block_height").alias("height")).distinct(), "height", "left_semi")
+    records = BlockFrames(damaged, dump_lines, node_docs=blocks).enriched.join(lost, ["block_height", "tx_id"], "left_semi")
+    last = messages.agg(F.max("offset")).first()[0]
+    first = S.append_messages(to_messages(records, topic), path, 0 if last is None else last + 1)
+    held.unpersist()
+    lost.unpersist()
+    return read_transactions(spark.read.schema(MESSAGE).parquet(path).where(F.col("offset") >= first))
+
+
+def repair_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the log lost although their blocks count as done."""
+    t = Tables(spark, folder)
+    return republish_missing(t.block_docs, t.dump_lines, t.tx_log, t.indexed_heights, new_run(spark, "repair_log"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), written by brute force: ranges are enumerated.
 # ---------------------------------------------------------------------------

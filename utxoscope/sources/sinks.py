@@ -125,14 +125,15 @@ def write_duplicate_report(rows: DataFrame, path: str) -> int:
     return n
 
 
-def append_messages(messages: DataFrame, path: str) -> None:
+def append_messages(messages: DataFrame, path: str, base: int = 0) -> int:
     """Appends messages to a file-based log. Offsets are unique and increase
-    within each partition (they need not be dense, as in a compacted topic)."""
+    within each partition (they need not be dense, as in a compacted topic).
+    Returns the offset from which the new ones are numbered, at least ``base``."""
     spark = messages.sparkSession
-    base = 0
     if _exists(spark, path):
         last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-        base = 0 if last is None else last + 1
+        base = base if last is None else max(base, last + 1)
     (messages.withColumn("offset", F.lit(base).cast("long") + F.monotonically_increasing_id())
      .select("topic", "partition", "offset", "key", "value", "timestamp")
      .write.mode("append").options(**PARQUET_OPTIONS).parquet(path))
+    return base
