@@ -6,10 +6,13 @@ Weak kinds also match harmless text, so they are reported only where the parts
 of one credential stand together, within ``reach`` characters: an ``identifier``
 or an ``opaque`` string needs its counterpart, an ``endpoint`` needs both.
 
-The parts of a document are joined as intervals: each part falls in every cell
-that it touches, a cell being as wide as the reach. Cells keep the outermost
-bounds of each role, and a weak part looks at its own cells and one more on
-either side. No pair of parts is formed.
+Parts count only if they do not overlap, so a value is never its own counterpart; but
+an endpoint may hold the others inside.
+
+The parts of a document are joined as intervals: their starts and ends are filed in
+cells as wide as the reach, where only the outermost ones of each role are kept. A weak
+part looks for ends in its own cell and the one before, and for starts in its own and
+the one after. No pair of parts is formed.
 """
 
 from __future__ import annotations
@@ -45,14 +48,21 @@ def _parts(text: Column, pattern: str, kind: str, likely: Column, least=None) ->
 
 
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts whose complementary parts lie within ``reach``."""
+    """The weak parts with all complementary parts within ``reach``."""
     role = F.when(F.col("order").isin(1, 3), "id").when(F.col("order") == 5, "place").otherwise("secret")
-    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
-    cells = parts.withColumn("role", role).where("role != 'place'").withColumn("cell", F.explode(F.sequence(first, last))) \
-        .groupBy("row", "cell", "role").agg(F.min("start").alias("first"), F.max("end").alias("last"))
-    look = weak.withColumn("own", role).withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
-    near = (F.col("first") <= F.col("end") + reach) & (F.col("last") >= F.col("start") - reach)
-    return look.join(cells, ["row", "cell"]).where(near & (F.col("role") != F.col("own"))) \
+
+    def cell(place: str) -> Column:
+        return F.floor(F.col(place) / reach)
+
+    filed = parts.select("row", role.alias("role"), F.explode(F.array("start", "end")).alias("place"), F.col("start").alias("s")) \
+        .select("row", "role", "place", (F.col("place") == F.col("s")).alias("starts"), cell("place").alias("cell")) \
+        .groupBy("row", "cell", "starts", "role").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    own = weak.withColumn("own", role).withColumn("inner", F.when(F.col("order") == 5, F.col("start")).otherwise(F.col("end")))
+    look = own.withColumns({"starts": F.lit(False), "from": F.col("start") - reach, "to": F.col("start")}) \
+        .unionByName(own.withColumns({"starts": F.lit(True), "from": F.col("inner"), "to": F.col("end") + reach})) \
+        .withColumn("cell", F.explode(F.sequence(cell("from"), cell("to"))))
+    near = (F.col("first") <= F.col("to")) & (F.col("last") >= F.col("from"))
+    return look.join(filed, ["row", "cell", "starts"]).where(near & (F.col("role") != F.col("own"))) \
         .groupBy("row", "start", "order", "end").agg(F.count_distinct("role").alias("roles")) \
         .where((F.col("order") != 5) | (F.col("roles") == 2)).select("row", "start", "order", "end")
 
@@ -80,7 +90,9 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = store(found, "secret-parts")
     weak = found.where("size(weak) > 0").select("row", F.inline("weak"))
     parts = found.where("size(weak) > 0").select("row", F.inline(F.concat("strong", "weak")))
-    linked = _linked(weak, parts, reach).groupBy("row") \
+    pairs = store(_linked(weak.where("order != 5"), parts.where("order != 5"), reach), "linked-parts")
+    sure = found.where("size(weak) > 0").select("row", F.inline("strong")).unionByName(pairs)
+    linked = pairs.unionByName(_linked(weak.where("order = 5"), sure, reach)).groupBy("row") \
         .agg(F.collect_list(F.struct("start", "order", "end")).alias("linked"))
     every = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(PARTS))))
     return found.join(linked, "row", "left").select("id", F.transform(every, lambda x: F.struct(
