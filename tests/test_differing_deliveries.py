@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
+from utxoscope.sources.blocks import scan_blocks
 from utxoscope.operators import audit as AU
 from utxoscope.operators.chain import BlockFrames
 from utxoscope.operators.txlog_frames import LogFrames
@@ -85,3 +86,14 @@ def test_only_whole_records_are_decoded(spark):
     found = txlog.decode_messages(frame(spark, [good, *[("transactions", 0, i + 1, "k", b) for i, b in enumerate(bad)]]))
     assert [r.offset for r in found.where("decoded").collect()] == [0]
     assert txlog.quarantined_messages(found).count() == len(bad)
+
+
+def test_documents_in_files_stay_where_they_lie(spark, data_dir):
+    docs = Tables(spark, f"{data_dir}/odd").block_docs
+    kept = scan_blocks(docs)
+    plan = kept._jdf.queryExecution().toString()
+    assert "Window" not in plan and "LeftAnti" in plan
+    moved = scan_blocks(docs.union(docs))  # not straight from files, so whole documents are sorted
+    columns = ["height", "hash", "previousblockhash", "time", "nonce"]
+    assert "Window" in moved._jdf.queryExecution().toString()
+    assert sorted(rows_of_spark(kept.select(columns)), key=repr) == sorted(rows_of_spark(moved.select(columns)), key=repr)

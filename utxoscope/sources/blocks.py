@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from utxoscope.operators.iterative import cut_lineage
 from utxoscope.schemas import BLOCK
 
 
@@ -30,14 +32,36 @@ def decode_block_texts(texts: DataFrame) -> DataFrame:
     return texts.select("value", F.explode_outer(F.transform(F.array(parsed), whole)).alias("block"))
 
 
+#: What decides between documents that differ at one height, most important first.
+PREFERENCE = ("hash", "previousblockhash", "time", "nonce")
+
+#: The most positions of surplus documents that are sent to every executor.
+MOST_SURPLUS = 1_000_000
+
+
+def _best_first(*by: str) -> Window:
+    return Window.partitionBy("height").orderBy(*[F.col(c).desc_nulls_last() for c in (*PREFERENCE, *by)])
+
+
+def _surplus(docs: DataFrame) -> DataFrame | None:
+    """(file, row) of every document that another one at its height supersedes, found
+    without reading any transaction; None if ``docs`` do not come straight from files."""
+    try:
+        places = docs.select("height", *PREFERENCE, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        return None
+    return places.withColumn("rank", F.row_number().over(_best_first("file", "row"))).where("rank > 1").select("file", "row")
+
+
 def scan_blocks(block_docs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """One document per height in ``[lo, hi]`` (both inclusive, both optional).
 
     Exact repeats count once; when a height has documents that differ, the
     one with the greatest hash wins. The height predicate reaches the Parquet
-    scan. The top-1-per-height window is planned with a partial group limit
-    before the shuffle, and its height partitioning is reused by every later
-    per-block or per-transaction aggregation.
+    scan. Documents in files are read where they lie: a first pass over their
+    headers finds the surplus ones, which the scan then leaves out. Only if
+    these are very many, or the documents come from elsewhere, are whole
+    documents sorted by height.
     """
     df = block_docs
     if lo is not None:
@@ -45,10 +69,13 @@ def scan_blocks(block_docs: DataFrame, lo: int | None = None, hi: int | None = N
     if hi is not None:
         df = df.where(F.col("height") <= F.lit(hi))
     df = df.where(F.col("height").isNotNull())
-    w = Window.partitionBy("height").orderBy(
-        F.col("hash").desc_nulls_last(), F.col("previousblockhash").desc_nulls_last(),
-        F.col("time").desc_nulls_last(), F.col("nonce").desc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    surplus = _surplus(df)
+    if surplus is not None:
+        surplus = cut_lineage(surplus)
+        if surplus.count() <= MOST_SURPLUS:
+            here = (F.col("_metadata.file_path") == F.col("_file")) & (F.col("_metadata.row_index") == F.col("_row"))
+            return df.join(F.broadcast(surplus.toDF("_file", "_row")), here, "left_anti")
+    return df.withColumn("_rn", F.row_number().over(_best_first())).where("_rn = 1").drop("_rn")
 
 
 def scan_blocks_summary(block_docs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
