@@ -63,3 +63,17 @@ def test_quick_encoder_agrees_on_latin_text():
     for _ in range(3000):
         text = "".join(chr(rnd.choice([32, 32, 39, 115, rnd.randrange(128), rnd.randrange(0x250)])) for _ in range(rnd.randrange(30)))
         assert tool.quick.encode_ordinary(text) == tool.exact.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_no_stored_row_holds_more_than_one_text(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, name, **options):
+        stored[name] = store(df, name, **options)
+        return stored[name]
+
+    store = alignment.store
+    monkeypatch.setattr(alignment, "store", keep)
+    table = spark.range(400).selectExpr("id as doc_id", "concat('the reading of thing ', id) as text").coalesce(1)
+    assert alignment.with_link_counts(alignment.align(table, *FILES)).count() == 400
+    assert stored["alignment-blocks"].count() == 400

@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers over the same texts.
 
 Both tokenizers cut one byte string. Where a token of each ends at the same byte,
-both id lists are cut too: two dictionaries lead from cumulative ends to positions,
-and the sorted intersection of their keys slices the lists into groups. Tokens whose
-bytes overlap are linked; no link leaves its group.
+both id lists are cut too: the sorted intersection of their cumulative ends slices
+the lists into groups. Tokens whose bytes overlap are linked; no link leaves its group.
 
 ``with_link_counts`` then says how common each link is in the whole table. Few
 different id pairs make up most links, so documents are gathered into blocks, and a
@@ -20,6 +19,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +32,9 @@ from utxoscope.llm.tokens import byte_symbols
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 1 << 18
 BLOCK_PAIRS = 1 << 19
+BLOCK = "alignment_block"
+# Lists of pairs are long: files in small row groups keep few of them in memory at once.
+SMALL_GROUPS = {"parquet.block.size": 16 << 20}
 LINKS = "pairs array<bigint>, times array<bigint>"
 
 
@@ -97,10 +100,8 @@ def _digit_table(size: int) -> np.ndarray:
 
 def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """After how many tokens of each side both end at the same byte."""
-    in_a = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
-    in_b = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
-    shared = sorted(in_a.keys() & in_b.keys())
-    return tuple(np.fromiter(map(side.__getitem__, shared), np.int64, len(shared)) for side in (in_a, in_b))
+    shared = np.intersect1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, shared, side="right"), np.searchsorted(b_ends, shared, side="right")
 
 
 def _written(tool: Aligner, a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,31 +167,34 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col: str =
     return map_text(src, "text", f"n_a long, n_b long, n_groups long, groups string, {LINKS}", work, ("id",), SLICE_BYTES)
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """(block, docs): rows gathered until they hold about ``BLOCK_PAIRS`` pairs."""
-    kind = T.StructType([T.StructField("docs", T.ArrayType(rows.schema))])
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of a block: neighbours that hold about ``BLOCK_PAIRS`` pairs."""
+    kind = T.StructType([*rows.schema, T.StructField(BLOCK, T.LongType())])
     arrow = to_arrow_schema(kind)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            docs = pa.StructArray.from_arrays(batch.columns, fields=list(batch.schema))
-            held = np.cumsum(batch.column("pairs").value_lengths().to_numpy(zero_copy_only=False)) // BLOCK_PAIRS
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(held)) + 1, [len(held)]]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(np.unique(edges)), docs)
-            yield pa.RecordBatch.from_arrays([lists.cast(arrow.field(0).type)], schema=arrow)
+            # rows without pairs take room too
+            ends = held + np.cumsum(batch.column("pairs").value_lengths().to_numpy(zero_copy_only=False) + 8)
+            held = int(ends[-1]) if len(ends) else held
+            made = [c.cast(f.type) for c, f in zip([*batch.columns, pa.array(first + ends // BLOCK_PAIRS)], arrow)]
+            yield pa.RecordBatch.from_arrays(made, schema=arrow)
 
-    return rows.mapInArrow(gather, kind).select(F.monotonically_increasing_id().alias("block"), "docs")
+    return rows.mapInArrow(number, kind)
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pair of a block once, with its number of links there."""
+    """Each pair of a block with its number of links there, once in every batch."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            pairs, times = (batch.column(c)[i].values.flatten().to_numpy() for c in ("pairs", "times"))
+        blocks = batch.column("block").to_numpy()
+        edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1)).tolist()
+        for start, end in zip(edges, edges[1:]):
+            pairs, times = (batch.column(c).slice(start, end - start).flatten().to_numpy() for c in ("pairs", "times"))
             pair, at = np.unique(pairs, return_inverse=True)
             n = np.zeros(len(pair), np.int64)
             np.add.at(n, at, times)
-            block = np.full(len(pair), batch.column("block")[i].as_py())
+            block = np.full(len(pair), blocks[start])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (block, pair, n)], ["block", "pair", "n"])
 
 
@@ -201,33 +205,32 @@ def with_link_counts(rows: DataFrame) -> DataFrame:
     A pair's count is the number of its links in all rows. ``count_sum`` adds up the
     counts over a row's links; ``n_best`` counts the links whose pair is the most
     common one of its second id, ties included. Rows without links get zeros.
+
+    Rows stay rows on the way and meet the answers of their block as a group, so a
+    task holds one block at a time, however many it works through.
     """
-    blocks = store(_blocks(rows), "alignment-blocks")
-    asked = store(blocks.select("block", "docs.pairs", "docs.times").mapInArrow(_asked, "block long, pair long, n long"),
+    blocks = store(_in_blocks(rows), "alignment-blocks", **SMALL_GROUPS)
+    asked = store(blocks.select(F.col(BLOCK).alias("block"), "pairs", "times").mapInArrow(_asked, "block long, pair long, n long"),
                   "alignment-pairs")
     totals = asked.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("second", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     most = totals.groupBy("second").agg(F.max("total").alias("most"))  # no more rows than the vocabulary has ids
     marked = totals.join(F.broadcast(most), "second").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    answers = asked.select("block", "pair").join(marked, "pair").groupBy("block") \
-        .agg(F.collect_list(F.struct("pair", "total", "best")).alias("known"))
+    answers = asked.select("block", "pair").join(marked, "pair")
     kept = [f for f in rows.schema if f.name not in ("pairs", "times")]
     kind = T.StructType([*kept, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
     arrow = to_arrow_schema(kind)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                docs, known = batch.column("docs")[i].values, batch.column("known")[i].values
-                columns = dict(zip([f.name for f in docs.type], docs.flatten()))
-                pairs, times = columns["pairs"].flatten().to_numpy(), columns["times"].flatten().to_numpy()
-                edge = np.append(0, np.cumsum(columns["pairs"].value_lengths().to_numpy(zero_copy_only=False)))
-                sums = [np.zeros(len(docs), np.int64)] * 2
-                if len(pairs):
-                    pair, total, best = (c.to_numpy(zero_copy_only=False) for c in known.flatten())
-                    order = np.argsort(pair)
-                    at = order[np.searchsorted(pair, pairs, sorter=order)]
-                    sums = [np.diff(np.append(0, np.cumsum(times * w[at]))[edge]) for w in (best.astype(np.int64), total)]
-                made = [columns[f.name].cast(arrow.field(f.name).type) for f in kept]
-                yield pa.RecordBatch.from_arrays([*made, *map(pa.array, sums)], schema=arrow)
-
-    return blocks.join(answers, "block", "left").mapInArrow(add_up, kind)
+    def add_up(docs: pa.Table, known: pa.Table) -> pa.Table:
+        lists = docs.column("pairs").combine_chunks()
+        pairs, times = lists.flatten().to_numpy(), docs.column("times").combine_chunks().flatten().to_numpy()
+        edge = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+        sums = [np.zeros(len(docs), np.int64)] * 2
+        if len(pairs):
+            pair, total, best = (known.column(c).to_numpy() for c in ("pair", "total", "best"))
+            order = np.argsort(pair)
+            at = order[np.searchsorted(pair, pairs, sorter=order)]
+            sums = [np.diff(np.append(0, np.cumsum(times * w[at]))[edge]) for w in (best.astype(np.int64), total)]
+        made = [docs.column(f.name).cast(arrow.field(f.name).type) for f in kept]
+        return pa.Table.from_arrays([*made, *map(pa.array, sums)], schema=arrow)
+
+    return blocks.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(add_up, kind)

@@ -16,11 +16,12 @@ from utxoscope.session import run_folder
 SLICE_BYTES = 1 << 20
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, **options: object) -> DataFrame:
     """Writes ``df`` under the shared checkpoint folder and reads it back, so
-    that later stages neither recompute it nor depend on one executor."""
+    that later stages neither recompute it nor depend on one executor.
+    ``options`` are those of the writer."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
