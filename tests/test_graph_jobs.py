@@ -14,6 +14,7 @@ import pytest
 from tests.compare import duck
 from utxoscope.operators import clusters as CL
 from utxoscope.operators import pagerank as PR
+from utxoscope.operators import reach as RE
 from utxoscope.plans import log_jobs as LJ
 
 SCALES = ["sf0.001", "odd"]
@@ -182,3 +183,21 @@ def test_cluster_flows_match_union_find(spark, data_dir, scale):
     got = {(r.month, r.src_cluster, r.dst_cluster): (r.amount, r.tx_count)
            for r in LJ.cluster_flows(spark, folder).collect()}
     assert got == want
+
+
+def test_reach_of_many_seeds_takes_one_row_per_busy_address(spark, monkeypatch):
+    kept, store = [], RE.stored
+
+    def keep(df):
+        kept.append(store(df))
+        return kept[-1]
+
+    monkeypatch.setattr(RE, "stored", keep)
+    leg = "array<struct<address:string>>"
+    records = spark.createDataFrame(
+        [(5, f"t{i}", [(f"s{i}",)], [("busy",)]) for i in range(40)] + [(4, "early", [("busy",)], [("x",)]), (6, "late", [("busy",)], [("y",)])],
+        f"block_height long, tx_id string, vins {leg}, vouts {leg}")
+    seeds = spark.createDataFrame([(f"s{i}",) for i in range(40)], "address string")
+    got = {tuple(r) for r in RE.downstream_reach(seeds, records, 2).collect()}
+    assert got == {(f"s{i}", a, hops, h) for i in range(40) for a, hops, h in (("busy", 1, 5), ("y", 2, 6))}
+    assert [df.count() for df in kept if "seeds" in df.columns] == [1, 1]
