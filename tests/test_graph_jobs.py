@@ -201,3 +201,16 @@ def test_reach_of_many_seeds_takes_one_row_per_busy_address(spark, monkeypatch):
     got = {tuple(r) for r in RE.downstream_reach(seeds, records, 2).collect()}
     assert got == {(f"s{i}", a, hops, h) for i in range(40) for a, hops, h in (("busy", 1, 5), ("y", 2, 6))}
     assert [df.count() for df in kept if "seeds" in df.columns] == [1, 1]
+
+
+def test_pagerank_rounds_move_numbers_only(spark, monkeypatch):
+    kinds, store = [], PR.stored
+
+    def keep(df):
+        kinds.extend(t for _, t in df.dtypes)
+        return store(df)
+
+    monkeypatch.setattr(PR, "stored", keep)
+    graph = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0), ("b", "c", 2.0)], "src string, dst string, w double")
+    assert sum(r["rank"] for r in PR.pagerank(graph, tol=1e-3).collect()) == pytest.approx(1)
+    assert kinds and "string" not in kinds

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from utxoscope.operators.iterative import cut_lineage
+from utxoscope.operators.iterative import numbered, stored
 
 
 def payment_graph(edges: DataFrame) -> DataFrame:
@@ -23,29 +23,29 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spread evenly. Iterates until no rank changes by more than ``tol``, and
     raises if ``max_iter`` rounds do not suffice.
 
-    The normalised edges, the large side, are cached keyed by (source, block
-    of destination), so that the edges of an address sending a third of all
-    payments lie in every partition. A routing table names the blocks each
-    source pays, at most one row per partition and source; a round sends the
-    ranks along it to the edges, which never move. Partial sums per
-    destination are the only other shuffle. Each round's ranks are
-    checkpointed, so lineage stays one round deep; a lost cached edge block is
-    rebuilt from the edge checkpoint.
+    Addresses are numbered first. The normalised edges, the large side, are
+    cached keyed by (source, block). Most sources have one block; one with more
+    than a partition's share of the edges has several, so that the edges of an
+    address sending a third of all payments lie in many partitions. A routing
+    table names the blocks of each source; a round sends the ranks along it to
+    the edges, which never move. Partial sums per destination are the only
+    other large shuffle. Each round's ranks are stored, so lineage stays one
+    round deep; a lost cached edge block is rebuilt from the stored edges.
     """
     spark = graph.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = graph.select(F.col("src").alias("node")).unionByName(
-        graph.select(F.col("dst").alias("node"))).distinct()
-    out_w = graph.groupBy("src").agg(F.sum("w").alias("total_w")).where(F.col("total_w") > 0)
-    weighted = cut_lineage(graph.join(out_w, "src").where(F.col("w") > 0).select(
-        "src", F.pmod(F.xxhash64("dst"), F.lit(p)).alias("block"), "dst", (F.col("w") / F.col("total_w")).alias("p")))
+    addresses, graph = numbered(graph)
+    out_w = graph.groupBy("src").agg(F.sum("w").alias("total_w"), F.count_if(F.col("w") > 0).alias("n")).where(F.col("total_w") > 0)
+    share = max(1.0, graph.count() / p)
+    weighted = stored(graph.join(out_w, "src").where(F.col("w") > 0).select(
+        "src", F.pmod(F.xxhash64("dst"), F.ceil(F.col("n") / share)).alias("block"), "dst", (F.col("w") / F.col("total_w")).alias("p")))
     senders = out_w.select(F.col("src").alias("node"), F.lit(False).alias("d"))
-    nodes = cut_lineage(nodes.join(senders, "node", "left")
-                        .select("node", F.coalesce("d", F.lit(True)).alias("dangling")))
+    nodes = stored(addresses.select("node").join(senders, "node", "left")
+                   .select("node", F.coalesce("d", F.lit(True)).alias("dangling")))
     stats = nodes.agg(F.count("*").alias("n"), F.count_if("dangling").alias("d")).first()
     n = stats["n"]
     if n == 0:
-        return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
+        return addresses.select("address", F.lit(0.0).alias("rank"))
     edges = weighted.repartition(p, "src", "block").sortWithinPartitions("src", "block") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     routes = weighted.select("src", "block").distinct().repartition(p, "src").sortWithinPartitions("src") \
@@ -60,7 +60,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         contrib = edges.join(sent, ["src", "block"]).groupBy(F.col("dst").alias("node")) \
             .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = cut_lineage(
+        new = stored(
             ranks.withColumnRenamed("rank", "old").join(contrib, "node", "left")
             .select("node", "dangling", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
@@ -73,4 +73,4 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     edges.unpersist()
     routes.unpersist()
-    return ranks.select(F.col("node").alias("address"), "rank")
+    return addresses.join(ranks, "node").select("address", "rank")
