@@ -21,6 +21,7 @@ from utxoscope.streaming import blocks as SBL
 from utxoscope.streaming import duplicates as SD
 from utxoscope.streaming import ledger as SL
 from utxoscope.streaming import money_flow as SM
+from utxoscope.streaming.common import read_store
 
 
 def split_table(src: str, dst: str, key: str, parts: int, reverse: bool = True, repeat: bool = False):
@@ -117,3 +118,10 @@ def test_block_stream_publishes_each_unrecorded_height_once(spark, sf001, work):
     todo = skip_indexed_blocks(bf.blocks, t.indexed_heights).select("height")
     want = bf.enriched.join(todo.withColumnRenamed("height", "block_height"), "block_height", "left_semi")
     same(got, want.select(*got.columns))
+
+
+def test_first_batch_is_not_compared_with_an_empty_graph(spark, tmp_path):
+    edges = spark.createDataFrame([("address_tx", "a", "t", 1, None)], SM.EDGE)
+    missing = SM._missing(edges, read_store(spark, str(tmp_path), "edges", SM.EDGE), SM.EDGE_KEYS)
+    assert "Join" not in missing._jdf.queryExecution().optimizedPlan().toString()
+    assert missing.count() == 1
