@@ -1,5 +1,6 @@
 """Boundary cases of single operators, on rows built here."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -159,3 +160,11 @@ def test_differing_deliveries(spark):
     got = AU.differing_deliveries(docs.unionByName(again).unionByName(other)).collect()
     assert sorted((r.height, r.nonce, r.copies, r.kept) for r in got) == [(1, 1, 2, False), (1, 2, 1, True)]
     assert AU.differing_deliveries(docs.unionByName(again)).count() == 0
+
+
+def test_exploded_legs_leave_their_transaction_behind(spark):
+    valid = BlockFrames(spark.createDataFrame(chain_rows(), BLOCK)).valid
+    for legs, name in ((B.raw_outputs(valid), "vout"), (B.flatten_inputs(valid), "vin")):
+        plan = legs._jdf.queryExecution().executedPlan().toString()
+        carried = re.search(rf"Generate posexplode\({name}#\d+\), \[([^]]*)\]", plan)
+        assert carried and not re.search(r"\bt#", carried[1])
