@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from utxoscope.operators import communities as CO
 from utxoscope.operators.communities import communities
 from utxoscope.operators.pagerank import payment_graph
 from utxoscope.plans.common import log_frames
@@ -96,3 +97,16 @@ def test_modularity_comes_near_louvain(spark, data_dir, source):
 
 def test_empty_graph_has_no_communities(spark):
     assert communities(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
+
+
+def test_rounds_move_numbers_only(spark, monkeypatch):
+    kinds, store = [], CO.stored
+
+    def keep(df):
+        kinds.extend(t for _, t in df.dtypes)
+        return store(df)
+
+    monkeypatch.setattr(CO, "stored", keep)
+    table = spark.createDataFrame([("a", "b", 5.0), ("c", "d", 5.0)], "src string, dst string, w double")
+    assert {tuple(r) for r in communities(table).collect()} == {("a", "a", 2), ("b", "a", 2), ("c", "c", 2), ("d", "c", 2)}
+    assert kinds and "string" not in kinds
