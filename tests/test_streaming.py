@@ -7,13 +7,17 @@ import time
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from utxoscope.operators import audit as AU
+from utxoscope.operators import balances as BAL
 from utxoscope.operators import graph as G
 from utxoscope.operators.chain import BlockFrames
 from utxoscope.operators.progress import skip_indexed_blocks
 from utxoscope.operators.txlog_frames import LogFrames
+from utxoscope.schemas import ENRICHED
+from utxoscope.sources.blocks import scan_blocks
 from utxoscope.sources.dump import load_output_index
 from utxoscope.sources.tables import Tables
 from utxoscope.streaming import balances as SB
@@ -21,7 +25,7 @@ from utxoscope.streaming import blocks as SBL
 from utxoscope.streaming import duplicates as SD
 from utxoscope.streaming import ledger as SL
 from utxoscope.streaming import money_flow as SM
-from utxoscope.streaming.common import read_store
+from utxoscope.streaming.common import read_store, write_batch
 
 
 def split_table(src: str, dst: str, key: str, parts: int, reverse: bool = True, repeat: bool = False):
@@ -125,3 +129,31 @@ def test_first_batch_is_not_compared_with_an_empty_graph(spark, tmp_path):
     missing = SM._missing(edges, read_store(spark, str(tmp_path), "edges", SM.EDGE), SM.EDGE_KEYS)
     assert "Join" not in missing._jdf.queryExecution().optimizedPlan().toString()
     assert missing.count() == 1
+
+
+def exchanges(df):
+    """How often the physical plan of ``df`` shuffles rows."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_guard_and_change_log_shuffle_once(spark, tmp_path):
+    for name, schema in (("changes", SB.CHANGE_STORE), ("deliveries", SB.DELIVERY_STORE)):
+        write_batch(spark.createDataFrame([], schema), str(tmp_path), name, 0)
+    assert exchanges(SB.change_log(spark, str(tmp_path))) == 1
+    net = spark.range(5).selectExpr("string(id) AS address", "id AS block_height", "id AS net")
+    assert exchanges(BAL.guard_flags(net)) == 1
+
+
+def test_edges_are_compared_where_their_records_lie(spark):
+    records = spark.createDataFrame([], ENRICHED)
+    assert exchanges(G.transfer_edges(records)) == 1
+    assert exchanges(G.address_flow_edges(records.repartition("block_height"))) == 1
+
+
+def test_only_repeated_heights_of_streamed_documents_are_sorted(spark, sf001):
+    docs = Tables(spark, sf001).block_docs.dropDuplicates(["height"]).limit(4).cache()
+    one = docs.orderBy("height").limit(1).withColumn("hash", F.lit("~"))  # made up for the test: it wins at its height
+    got = {r.height: r.hash for r in scan_blocks(docs.unionByName(one)).collect()}
+    assert got == {r.height: r.hash for r in docs.collect()} | {r.height: r.hash for r in one.collect()}
+    plan = scan_blocks(docs.unionByName(one))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
