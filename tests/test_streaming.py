@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.chain_fixture import chain_rows
 from tests.compare import rows_of_spark
 from utxoscope.operators import audit as AU
 from utxoscope.operators import balances as BAL
@@ -16,7 +17,7 @@ from utxoscope.operators import graph as G
 from utxoscope.operators.chain import BlockFrames
 from utxoscope.operators.progress import skip_indexed_blocks
 from utxoscope.operators.txlog_frames import LogFrames
-from utxoscope.schemas import ENRICHED
+from utxoscope.schemas import BLOCK, ENRICHED
 from utxoscope.sources.blocks import scan_blocks
 from utxoscope.sources.dump import load_output_index
 from utxoscope.sources.tables import Tables
@@ -150,8 +151,8 @@ def test_edges_are_compared_where_their_records_lie(spark):
     assert exchanges(G.address_flow_edges(records.repartition("block_height"))) == 1
 
 
-def test_only_repeated_heights_of_streamed_documents_are_sorted(spark, sf001):
-    docs = Tables(spark, sf001).block_docs.dropDuplicates(["height"]).limit(4).cache()
+def test_only_repeated_heights_of_streamed_documents_are_sorted(spark):
+    docs = spark.createDataFrame(chain_rows(), BLOCK)
     one = docs.orderBy("height").limit(1).withColumn("hash", F.lit("~"))  # made up for the test: it wins at its height
     got = {r.height: r.hash for r in scan_blocks(docs.unionByName(one)).collect()}
     assert got == {r.height: r.hash for r in docs.collect()} | {r.height: r.hash for r in one.collect()}
