@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.chain_fixture import chain_rows
+from tests.chain_fixture import chain_docs, chain_rows, empty_dump
 from tests.compare import rows_of_spark
 from utxoscope.operators import audit as AU
 from utxoscope.operators import balances as BAL
@@ -158,3 +158,23 @@ def test_only_repeated_heights_of_streamed_documents_are_sorted(spark):
     assert got == {r.height: r.hash for r in docs.collect()} | {r.height: r.hash for r in one.collect()}
     plan = scan_blocks(docs.unionByName(one))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_batch_reads_each_document_once(spark, tmp_path):
+    """Also with a block that comes twice, one without height and one recorded before."""
+    rows = chain_rows()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    arriving = [*rows, rows[1], rows[2] | {"height": None}]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(arriving, 2).map(counted), BLOCK, verifySchema=False)
+    docs, index = chain_docs(spark), load_output_index(empty_dump(spark))
+    done = spark.createDataFrame([(0, "transactions", "bitcoin")], SBL.PROGRESS)
+    SBL.blocks_batch(batch, 0, str(tmp_path), index, docs, done)
+    assert read.value == len(arriving)
+    want = BlockFrames(docs, index=index).enriched.where("block_height > 0")
+    got = SBL.published(spark, str(tmp_path))
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want.select(*got.columns)))
