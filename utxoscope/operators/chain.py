reconcile_balances: parse the dump and derive the outputs once

Symptom: the outputs dump was parsed three times and the addresses of all outputs were derived three times for one result.
Evidence: over 0.01 GB, 127,411 rows read, 33 MB shuffled and 1291 JVM seconds a GB; each of the three uses filtered the same rows differently, so no work was shared.
Fix: both sides of the books use the same frames, and the index and the outputs are kept, on disk where memory is short, until the differing addresses are found.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 839 -> 707 s, shuffle 3.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 5.43 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 419 -> 243 MB; at 6 GB of input CPU 3257 -> 2054 s, shuffle 23.77 -> 18.83 GB, spill 0.00 -> 0.00 GB, read 25.06 -> 31.55 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 839 -> 729 s, shuffle 3.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 5.43 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 419 -> 243 MB.

@@ -8,6 +8,8 @@ the outputs) appear once per query plan and Spark reuses their exchanges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -46,6 +48,19 @@ class BlockFrames:
         self.extra_outputs = extra_outputs
         self._outputs = outputs
 
+    @contextmanager
+    def shared(self) -> Iterator[BlockFrames]:
+        """For a job that needs the output index and the outputs several times: until the
+        end of the block both are kept once derived. The job must be done by then. Scripts
+        are left out, as addresses are what the outputs are used for."""
+        self.index = self.index.persist()
+        self.outputs = self.outputs.drop("script_type", "script_hex", "script_asm").persist()
+        try:
+            yield self
+        finally:
+            self.index.unpersist()
+            self.outputs.unpersist()
+
     # -- blocks and transactions ------------------------------------------------
     @cached_property
     def blocks(self) -> DataFrame:

@@ -18,6 +18,8 @@ from utxoscope.operators import peeling as PE
 from utxoscope.operators import reorgs as RO
 from utxoscope.operators import resolve as R
 from utxoscope.operators import taint as TA
+from utxoscope.operators.chain import BlockFrames
+from utxoscope.operators.iterative import cut_lineage
 from utxoscope.operators.ledger import month_of
 from utxoscope.plans.common import block_frames, new_run
 from utxoscope.sources import dump as D
@@ -176,8 +178,9 @@ def index_block_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return AU.index_block_mismatches(bf.index, bf.fallback_outputs)
 
 
-def utxo_set(spark: SparkSession, folder: str) -> DataFrame:
-    bf = block_frames(spark, folder)
+def utxo_set(spark: SparkSession, folder: str, frames: BlockFrames | None = None) -> DataFrame:
+    """``frames`` are those of the folder where a job has them already."""
+    bf = frames or block_frames(spark, folder)
     return AN.utxo_set(bf.index, R.block_outputs(bf.kept_outputs), bf.spent_outpoints)
 
 
@@ -197,8 +200,8 @@ def coin_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses whose receipts and spending do not lead to their unspent outputs."""
-    bf = block_frames(spark, folder)
-    return AU.unbalanced_addresses(bf.index, bf.kept_outputs, bf.legs, utxo_set(spark, folder))
+    with block_frames(spark, folder).shared() as bf:
+        return cut_lineage(AU.unbalanced_addresses(bf.index, bf.kept_outputs, bf.legs, utxo_set(spark, folder, bf)))
 
 
 def trace_taint(spark: SparkSession, folder: str) -> DataFrame:
