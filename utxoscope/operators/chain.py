repair_log: pick damaged blocks where their documents lie

Symptom: to publish lost records again, whole block documents were shuffled to find those at damaged heights, and each use sorted out repeated deliveries anew.
Evidence: over 0.01 GB, 78 exchanges, 66,265 rows read and 1415 JVM seconds a GB; the plan sends documents through a shuffle as soon as the list of heights is estimated too large to broadcast.
Fix: sort out repeated deliveries once for all blocks, then send the heights, one number for each block, to the documents.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 814 -> 661 s, shuffle 1.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.43 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2316 -> 1753 s, shuffle 26.12 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 20.56 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 786 -> 658 s, shuffle 1.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.43 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -61,6 +61,16 @@ class BlockFrames:
             self.index.unpersist()
             self.outputs.unpersist()
 
+    def at(self, heights: DataFrame) -> BlockFrames:
+        """The frames of the blocks at ``heights`` (one column, ``height``) alone; lookups
+        still use all blocks. The heights, a number for each block, are sent to where the
+        documents lie, so that no document is moved to pick it."""
+        part = BlockFrames(self.block_docs, self.dump_lines, mainnet=self.mainnet,
+                           dup_ids=self.dup_ids, dup_heights=self.dup_heights)
+        part.blocks = self.blocks.join(F.broadcast(heights), "height", "left_semi")
+        part.index, part.fallback_outputs = self.index, self.fallback_outputs
+        return part
+
     # -- blocks and transactions ------------------------------------------------
     @cached_property
     def blocks(self) -> DataFrame:

@@ -81,10 +81,11 @@ def republish_missing(blocks: DataFrame, dump_lines: DataFrame, messages: DataFr
     heights = blocks.select(F.col("height").alias("block_height"))
     S.append_new_rows(done.join(held, "block_height", "left_anti").join(heights, "block_height", "left_anti"),
                       os.path.join(store, "unrepairable"), ["block_height"])
-    due = blocks.join(done.withColumnRenamed("block_height", "height"), "height", "left_semi")
-    lost = BlockFrames(due).kept_transactions.select("block_height", "tx_id").join(held, ["block_height", "tx_id"], "left_anti").persist()
-    damaged = blocks.join(lost.select(F.col("block_height").alias("height")).distinct(), "height", "left_semi")
-    records = BlockFrames(damaged, dump_lines, node_docs=blocks).enriched.join(lost, ["block_height", "tx_id"], "left_semi")
+    chain = BlockFrames(blocks, dump_lines)
+    due = chain.at(done.withColumnRenamed("block_height", "height"))
+    lost = due.kept_transactions.select("block_height", "tx_id").join(held, ["block_height", "tx_id"], "left_anti").persist()
+    damaged = chain.at(lost.select(F.col("block_height").alias("height")).distinct())
+    records = damaged.enriched.join(lost, ["block_height", "tx_id"], "left_semi")
     last = messages.agg(F.max("offset")).first()[0]
     first = S.append_messages(to_messages(records, topic), path, 0 if last is None else last + 1)
     held.unpersist()
